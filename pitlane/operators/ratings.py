@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.sources.tables import bounded_broadcast
 
 DEFAULT_DRIVER_RATING = 10.0
 
@@ -15,7 +14,7 @@ def assign_team(laps: DataFrame, drivers: DataFrame) -> DataFrame:
     roster = drivers.where(F.col("Team").isNotNull()).select(
         "Driver", F.col("Team").alias("_roster_team")
     )
-    joined = laps.join(bounded_broadcast(roster), "Driver", "left")
+    joined = laps.join(roster, "Driver", "left")
     return joined.select(
         *[F.coalesce("_roster_team", "Team").alias("Team") if c == "Team" else F.col(c) for c in laps.columns]
     )
@@ -27,8 +26,8 @@ def attach_ratings(
     """Team rating by exact team name (NULL when unknown); driver rating, ``default_driver`` when absent."""
     team_dim = teams.select(F.col("Team").alias("_rated_team"), F.col("TeamPerformance").cast("bigint").alias("_tp"))
     driver_dim = drivers.select(F.col("Driver").alias("_rated_driver"), F.col("DriverPerformance").alias("_dp"))
-    joined = laps.join(bounded_broadcast(team_dim), F.col("Team") == F.col("_rated_team"), "left").join(
-        bounded_broadcast(driver_dim), F.col("Driver") == F.col("_rated_driver"), "left"
+    joined = laps.join(team_dim, F.col("Team") == F.col("_rated_team"), "left").join(
+        driver_dim, F.col("Driver") == F.col("_rated_driver"), "left"
     )
     return joined.select(
         *laps.columns,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import null_if_nan
-from pitlane.sources.tables import bounded_broadcast
 
 # Record used when a reply failed or lacks a field: 20 °C, 60 %, 10 m/s, dry, clear, no cloud, 1013 hPa.
 DEFAULT_WEATHER = {
@@ -37,7 +36,7 @@ def race_circuit_locations(races: DataFrame, circuits: DataFrame) -> DataFrame:
     dim = circuits.select(
         F.col("circuit").alias("_c"), "lat", "lon", F.lit(True).alias("_known")
     )
-    joined = races.join(bounded_broadcast(dim), races["circuit"] == F.col("_c"), "left")
+    joined = races.join(dim, races["circuit"] == F.col("_c"), "left")
     return joined.select(
         "RaceId", "circuit", "lat", "lon", F.coalesce("_known", F.lit(False)).alias("Known")
     )
@@ -78,7 +77,7 @@ def race_weather(races: DataFrame, responses: DataFrame, circuits: DataFrame) ->
     """
     known = circuits.select(F.col("circuit").alias("_kc"), F.lit(True).alias("_known"))
     base = races.select("RaceId", "circuit").join(latest_reply(responses), "RaceId", "left")
-    base = base.join(bounded_broadcast(known), F.col("circuit") == F.col("_kc"), "left")
+    base = base.join(known, F.col("circuit") == F.col("_kc"), "left")
     fields = parse_weather_body(F.col("_reply.body"))
     required = [k for k in fields if k != "precipitation"]
     ok = F.col("_reply.status") == 200
@@ -116,7 +115,7 @@ def weather_impact(weather: DataFrame, circuits: DataFrame) -> DataFrame:
     and calm.
     """
     sens = circuits.select(F.col("circuit").alias("_sc"), F.col("weather_sensitivity").alias("_sens"))
-    joined = weather.join(bounded_broadcast(sens), F.col("circuit") == F.col("_sc"), "left")
+    joined = weather.join(sens, F.col("circuit") == F.col("_sc"), "left")
     t = F.coalesce(F.col("temperature"), F.lit(20.0))
     p = F.coalesce(F.col("precipitation"), F.lit(0.0))
     h = F.coalesce(F.col("humidity"), F.lit(60.0))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlane.operators.cleaning import distinct_laps, impute_race_medians
 from pitlane.operators.ratings import assign_team, attach_ratings
 from pitlane.operators.stints import lap_degradation_rate
+from pitlane.session import materialize
 from pitlane.sources import tables
 
 
@@ -15,16 +16,29 @@ def store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def laps(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct typed laps: one row per (RaceId, Driver, LapNumber), earliest stored copy."""
+    """Distinct typed laps, built lazily: for jobs that read them once."""
     return distinct_laps(store(spark, root))
 
 
+def shared_laps(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct typed laps written once, for jobs that read them in several branches."""
+    return materialize(laps(spark, root), "distinct_laps")
+
+
 def imputed_laps(spark: SparkSession, root: str) -> DataFrame:
     """Distinct laps with race medians and modes filled in (pit times left as they are)."""
-    return impute_race_medians(laps(spark, root))
+    return impute_race_medians(shared_laps(spark, root))
 
 
 def enrich(imputed: DataFrame, drivers: DataFrame, teams: DataFrame, initial: float | None = None) -> DataFrame:
     """Imputed laps with degradation rate, roster team and ratings: the cleaned lap table."""
     rated = lap_degradation_rate(imputed, initial=initial)
     return attach_ratings(assign_team(rated, drivers), drivers, teams)
+
+
+def cleaned_laps(spark: SparkSession, root: str, initial: float | None = None) -> DataFrame:
+    """The cleaned lap table, written once per job."""
+    imputed = materialize(imputed_laps(spark, root), "imputed_laps")
+    drivers = tables.read_drivers(spark, root)
+    teams = tables.read_teams(spark, root)
+    return materialize(enrich(imputed, drivers, teams, initial), "cleaned_laps")

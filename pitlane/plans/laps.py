@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import cleaning, dedupe, filters, pits, ratings, stints
 from pitlane.plans import inputs
 from pitlane.schema import LAP_KEY
-from pitlane.session import output_path
+from pitlane.session import materialize, output_path
 from pitlane.sources import tables
 from pitlane.sources.lap_store import type_laps
 
@@ -57,15 +57,16 @@ def lap_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trim_slow_laps(spark: SparkSession, root: str) -> DataFrame:
-    return filters.trim_slow_laps(inputs.laps(spark, root))
+    return filters.trim_slow_laps(inputs.shared_laps(spark, root))
 
 
 def degradation_laps(spark: SparkSession, root: str) -> DataFrame:
-    return filters.degradation_laps(inputs.laps(spark, root))
+    return filters.degradation_laps(inputs.shared_laps(spark, root))
 
 
 def lap_degradation_rate(spark: SparkSession, root: str) -> DataFrame:
-    out = stints.lap_degradation_rate(inputs.imputed_laps(spark, root))
+    imputed = materialize(inputs.imputed_laps(spark, root), "imputed_laps")
+    out = stints.lap_degradation_rate(imputed)
     return out.select(*LAP_KEY, "TireDegradationRate")
 
 
@@ -78,20 +79,20 @@ def stint_endpoint_degradation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stint_degradation_slope(spark: SparkSession, root: str) -> DataFrame:
-    return stints.stint_degradation_slope(inputs.laps(spark, root))
+    return stints.stint_degradation_slope(inputs.shared_laps(spark, root))
 
 
 def compound_degradation(spark: SparkSession, root: str) -> DataFrame:
-    laps = inputs.laps(spark, root)
+    laps = inputs.shared_laps(spark, root)
     return stints.compound_degradation(laps, stints.stint_degradation_slope(laps))
 
 
 def paired_pit_stops(spark: SparkSession, root: str) -> DataFrame:
-    return pits.paired_pit_stops(inputs.laps(spark, root))
+    return pits.paired_pit_stops(inputs.shared_laps(spark, root))
 
 
 def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
-    return pits.pit_stop_summary(pits.paired_pit_stops(inputs.laps(spark, root)))
+    return pits.pit_stop_summary(pits.paired_pit_stops(inputs.shared_laps(spark, root)))
 
 
 def pit_stop_summary_compat(spark: SparkSession, root: str) -> DataFrame:

@@ -34,10 +34,8 @@ def race_start_epoch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaned_laps(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct, imputed laps with degradation rate, roster team and ratings."""
-    return inputs.enrich(
-        inputs.imputed_laps(spark, root), tables.read_drivers(spark, root), tables.read_teams(spark, root)
-    )
+    """Distinct, imputed laps with degradation rate, roster team and ratings (written once)."""
+    return inputs.cleaned_laps(spark, root)
 
 
 def kept_laps(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
@@ -78,10 +76,8 @@ def race_outcome_prediction(spark: SparkSession, root: str) -> DataFrame:
     The cleaned laps are written as a table and read back, which both cuts the
     lineage and lets every later step reuse them without recomputation.
     """
-    cleaned_path = output_path(spark, "cleaned_laps")
-    cleaned_laps(spark, root).write.mode("overwrite").parquet(cleaned_path)
     table_path = output_path(spark, "race_table")
-    race_table(spark, root, spark.read.parquet(cleaned_path)).write.mode("overwrite").parquet(table_path)
+    race_table(spark, root, cleaned_laps(spark, root)).write.mode("overwrite").parquet(table_path)
     result = spark.read.parquet(table_path)
     write_report(result, output_path(spark, "reports/race_predictions"))
     return result

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.pitlane.output.dir"
 
@@ -66,3 +66,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     path = shared_dir(spark) + "/_checkpoints"
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to a run-unique table in the shared folder and read it back.
+
+    Used where one job reads the same derived laps in several branches: the
+    branches then scan a columnar table (with pruning and pushdown) instead
+    of each repeating the de-duplication, and the lineage is cut so a lost
+    executor does not force a rebuild from the raw store.
+    """
+    spark = df.sparkSession
+    path = output_path(spark, f"work/{name}", unique=True)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

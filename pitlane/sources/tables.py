@@ -49,7 +49,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Dat
 def read_circuits(spark: SparkSession, root: str) -> DataFrame:
     """Circuit dimension; NaN ratings and coordinates are read as NULL."""
     df = read_table(spark, root, "circuits")
-    return df.select(
+    return bounded_broadcast(df).select(
         "circuit",
         null_if_nan(F.col("lat")).alias("lat"),
         null_if_nan(F.col("lon")).alias("lon"),
@@ -58,12 +58,12 @@ def read_circuits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_teams(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "teams").select("Team", "TeamPerformance", "colour")
+    return bounded_broadcast(read_table(spark, root, "teams")).select("Team", "TeamPerformance", "colour")
 
 
 def read_drivers(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "drivers")
-    return df.select(
+    return bounded_broadcast(df).select(
         "Driver", "DriverNumber", "Team",
         null_if_nan(F.col("DriverPerformance").cast("double")).alias("DriverPerformance"),
     )

@@ -96,13 +96,12 @@ def lap_degradation_rate(
         rate = F.coalesce(F.col("_stint_rate"), F.lit(float(initial)))
         return with_rate.select(*laps.columns, rate.alias("TireDegradationRate"))
     fallback = compound_degradation(laps, slopes).select(
-        "RaceId", F.col("Compound").alias("_compound"), F.col("LapWeightedRate").alias("_compound_rate")
+        F.col("RaceId").alias("_race"), F.col("Compound").alias("_compound"),
+        F.col("LapWeightedRate").alias("_compound_rate"),
     )
     joined = with_rate.join(
-        fallback,
-        (with_rate["RaceId"] == fallback["RaceId"]) & (with_rate["Compound"] == fallback["_compound"]),
-        "left",
-    ).drop(fallback["RaceId"])
+        fallback, (F.col("RaceId") == F.col("_race")) & (F.col("Compound") == F.col("_compound")), "left"
+    )
     rate = F.coalesce(F.col("_stint_rate"), F.col("_compound_rate"), F.lit(float(default)))
     return joined.select(*laps.columns, rate.alias("TireDegradationRate"))
 

@@ -28,7 +28,7 @@ def stream_lap_dedupe(spark: SparkSession, root: str) -> DataFrame:
     base = output_path(spark, "streams/dedupe", unique=True)
     q = lap_stream.stream_lap_dedupe(_source(spark, root), f"{base}/laps", f"{base}/_checkpoint", available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/laps")
+    return lap_stream.read_deduped_laps(spark, f"{base}/laps")
 
 
 def stream_driver_pace(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pitlane.sources.reports import write_report
 
 
 def _write(df: DataFrame, name: str) -> DataFrame:
-    path = output_path(df.sparkSession, name)
+    path = output_path(df.sparkSession, name, unique=True)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 

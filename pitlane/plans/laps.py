@@ -21,7 +21,7 @@ def load_lap_store(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_laps(spark: SparkSession, root: str) -> DataFrame:
     """Writes the de-duplicated store (one document per lap, earliest stored) and returns it."""
     out = dedupe.dedupe_laps(inputs.store(spark, root))
-    path = output_path(spark, "dedupe_laps")
+    path = output_path(spark, "dedupe_laps", unique=True)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -76,7 +76,7 @@ def race_outcome_prediction(spark: SparkSession, root: str) -> DataFrame:
     The cleaned laps are written as a table and read back, which both cuts the
     lineage and lets every later step reuse them without recomputation.
     """
-    table_path = output_path(spark, "race_table")
+    table_path = output_path(spark, "race_table", unique=True)
     race_table(spark, root, cleaned_laps(spark, root)).write.mode("overwrite").parquet(table_path)
     result = spark.read.parquet(table_path)
     write_report(result, output_path(spark, "reports/race_predictions"))

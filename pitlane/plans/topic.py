@@ -23,7 +23,7 @@ def decode_lap_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_malformed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Writes undecodable messages to the reject table and returns them."""
-    path = output_path(spark, "rejected_messages")
+    path = output_path(spark, "rejected_messages", unique=True)
     codec.reject_malformed_messages(tables.read_lap_messages(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

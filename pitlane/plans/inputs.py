@@ -37,8 +37,13 @@ def enrich(imputed: DataFrame, drivers: DataFrame, teams: DataFrame, initial: fl
 
 
 def cleaned_laps(spark: SparkSession, root: str, initial: float | None = None) -> DataFrame:
-    """The cleaned lap table, written once per job."""
-    imputed = materialize(imputed_laps(spark, root), "imputed_laps")
+    """The cleaned lap table, written once per job.
+
+    Only the distinct laps and the result are written: the per-race fills,
+    per-stint slopes and per-compound rates in between are small aggregates,
+    cheaper to recompute inside the plan than to write a full lap table.
+    """
+    imputed = imputed_laps(spark, root)
     drivers = tables.read_drivers(spark, root)
     teams = tables.read_teams(spark, root)
     return materialize(enrich(imputed, drivers, teams, initial), "cleaned_laps")

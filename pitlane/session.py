@@ -26,6 +26,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
@@ -57,15 +61,14 @@ def output_path(spark: SparkSession, name: str, unique: bool = False) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the session's checkpoint folder; set one under the shared folder only when unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = shared_dir(spark) + "/_checkpoints"
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+def work_dir(spark: SparkSession) -> str:
+    """Folder for intermediate tables: the cluster's shared ``spark.checkpoint.dir`` when set."""
+    ckpt = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
+    if ckpt:
+        return ckpt.rstrip("/") + "/pitlane-work"
+    return shared_dir(spark) + "/work"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -77,6 +80,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     executor does not force a rebuild from the raw store.
     """
     spark = df.sparkSession
-    path = output_path(spark, f"work/{name}", unique=True)
+    path = f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from pitlane.plans import explore, explore_sql, laps, laps_sql, race, race_sql
+from pitlane.plans import explore, explore_sql, laps, laps_sql, race, race_sql, topic, topic_sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -32,6 +32,8 @@ CASES = [
     ]
 ]
 
+CASES += [(topic, topic_sql, n) for n in ["decode_lap_messages", "read_topic_batch", "reject_malformed_messages"]]
+
 FOLDERS = [f for f in ["sf0.001", "odd"] if os.path.isdir(tables_dir(f))]
 
 

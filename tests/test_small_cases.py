@@ -251,3 +251,18 @@ def test_start_epoch_parses_two_forms_and_falls_back(spark):
     out = {r.RaceId: r for r in weather.race_start_epoch(races, fallback=7).collect()}
     assert out[1].StartEpoch == 1681603200 and out[2].StartEpoch == 1681603200 + 43200
     assert out[3].StartEpoch == 7 and not out[3].Parsed and out[4].StartEpoch == 7
+
+
+def test_approximate_quantiles_stay_within_one_percent_of_rank(spark):
+    rows = [lap(RaceId=r, LapNumber=float(i), LapTime=float((i * 7919) % 1000)) for r in (1, 2) for i in range(1, 1001)]
+    out = explore.approx_lap_time_quantiles(laps_df(spark, rows)).collect()
+    assert len(out) == 3
+    for row in out:
+        n = row.Count
+        assert n == (2000 if row.RaceId is None else 1000)
+        values = sorted(float((i * 7919) % 1000) for i in range(1, 1001)) * (2 if row.RaceId is None else 1)
+        values.sort()
+        for p, q in zip((0.05, 0.25, 0.5, 0.75, 0.95), (row.Q05, row.Q25, row.Q50, row.Q75, row.Q95)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == q]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n

@@ -34,7 +34,7 @@ def dedupe_laps(docs: DataFrame, keys: Sequence[str] = LAP_KEY, order: Sequence[
     return keep_first_copy(docs, keys, order)
 
 
-# Reference answer in SQL (DuckDB): the copy with the smallest doc_id per lap key.
+# Expected result in SQL (DuckDB): the copy with the smallest doc_id per lap key.
 DEDUPE_LAPS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY RaceId, Driver, LapNumber ORDER BY doc_id) AS rn

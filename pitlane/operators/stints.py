@@ -85,8 +85,8 @@ def lap_degradation_rate(
     """Give every lap ``TireDegradationRate``: its stint's slope, else the race-compound mean, else ``default``.
 
     With ``initial`` set, laps of unfitted stints take that value instead and
-    the fallbacks never apply (the behaviour of the original tool, which
-    started every rate at 0).
+    the fallbacks never apply (the legacy definition, which started every
+    rate at 0).
     """
     if slopes is None:
         slopes = stint_degradation_slope(laps, q, min_laps)

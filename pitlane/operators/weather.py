@@ -17,7 +17,7 @@ DEFAULT_WEATHER = {
     "clouds": 0.0,
     "pressure": 1013.0,
 }
-# Fixed race-day values the original tool always forced over fetched weather.
+# Fixed race-day values the legacy definitions always forced over fetched weather.
 FORCED_WEATHER = {
     "temperature": 25.5,
     "humidity": 45.0,
@@ -100,7 +100,7 @@ def race_weather(races: DataFrame, responses: DataFrame, circuits: DataFrame) ->
 
 
 def override_weather(weather: DataFrame, forced: dict | None = None) -> DataFrame:
-    """Force fixed race-day values over each race's record (the original tool's behaviour)."""
+    """Force fixed race-day values over each race's record (the legacy definition)."""
     forced = FORCED_WEATHER if forced is None else forced
     cols = {k: F.lit(v) for k, v in forced.items()}
     cols["is_default"] = F.lit(False)

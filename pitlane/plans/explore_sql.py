@@ -1,4 +1,4 @@
-"""Reference answers in SQL (DuckDB dialect) for the exploration jobs in ``pitlane.plans.explore``."""
+"""Expected results stated in SQL (DuckDB dialect) for the exploration jobs in ``pitlane.plans.explore``."""
 
 from pitlane.plans.laps_sql import LAPS_CTE
 from pitlane.schema import DOUBLE_FIELDS

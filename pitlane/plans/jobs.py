@@ -38,7 +38,7 @@ def clean_laps_v1(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compat_cleaned(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaning as the original tool did it: stored copies kept, pit times median-filled too, and
+    """Cleaning under the legacy definitions: stored copies kept, pit times median-filled too, and
     degradation rates starting at 0 (which leaves every rate at 0, as it reported)."""
     rows = type_laps(inputs.store(spark, root))
     imputed = materialize(
@@ -56,7 +56,7 @@ def clean_laps_compat(spark: SparkSession, root: str) -> DataFrame:
 
 
 def race_prediction_compat(spark: SparkSession, root: str) -> DataFrame:
-    """The original tool's projection: copies kept, pit times imputed, forced race-day weather, and
+    """The projection under the legacy definitions: copies kept, pit times imputed, forced race-day weather, and
     known results anchored on the winner.  Kept for comparison only: scoring it against the same
     results is circular."""
     kept = filters.trim_slow_laps(compat_cleaned(spark, root))

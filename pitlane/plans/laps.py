@@ -96,6 +96,6 @@ def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pit_stop_summary_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Pit statistics as the original tool computed them: every stored copy, pit times median-filled."""
+    """Pit statistics under the legacy definitions: every stored copy, pit times median-filled."""
     rows = pits.same_row_pit_stops(type_laps(inputs.store(spark, root)))
     return pits.pit_stop_summary(rows)

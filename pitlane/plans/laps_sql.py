@@ -1,4 +1,4 @@
-"""Reference answers in SQL (DuckDB dialect) for the lap-level jobs.
+"""Expected results stated in SQL (DuckDB dialect) for the lap-level jobs.
 
 Each constant states, over the raw tables registered as views under their own
 names, what the matching job in ``pitlane.plans.laps`` returns.  The tests

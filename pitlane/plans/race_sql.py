@@ -1,4 +1,4 @@
-"""Reference answers in SQL (DuckDB dialect) for the race jobs in ``pitlane.plans.race``."""
+"""Expected results stated in SQL (DuckDB dialect) for the race jobs in ``pitlane.plans.race``."""
 
 from pitlane.plans.laps_sql import IMPUTED_CTE
 

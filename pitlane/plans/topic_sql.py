@@ -1,4 +1,4 @@
-"""Reference answers in SQL (DuckDB dialect) for the topic jobs in ``pitlane.plans.topic``."""
+"""Expected results stated in SQL (DuckDB dialect) for the topic jobs in ``pitlane.plans.topic``."""
 
 from pitlane.schema import BOOLEAN_FIELDS, DOUBLE_FIELDS, LAP_FIELDS, STRING_FIELDS
 

@@ -1,4 +1,4 @@
-"""Row-set comparison between a Spark result and a DuckDB reference answer."""
+"""Row-set comparison between a Spark result and the same result computed by DuckDB."""
 
 import math
 
@@ -49,11 +49,11 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, key=None, rel=1e-9, abs_t
     got = spark_df.toPandas()
     cols = list(got.columns)
     missing = [c for c in cols if c not in duck_pdf.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"expected result lacks columns {missing}"
     sort_cols = key or cols
     a = sorted(_rows(got, cols), key=lambda r: _key([r[cols.index(c)] for c in sort_cols]))
     b = sorted(_rows(duck_pdf, cols), key=lambda r: _key([r[cols.index(c)] for c in sort_cols]))
-    assert len(a) == len(b), f"row count {len(a)} != reference {len(b)}"
+    assert len(a) == len(b), f"row count {len(a)} != expected {len(b)}"
     for ra, rb in zip(a, b):
         for c, x, y in zip(cols, ra, rb):
             assert _close(x, y, rel, abs_tol), f"column {c}: {x!r} != {y!r}\n row {ra}\n ref {rb}"

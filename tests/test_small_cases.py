@@ -1,4 +1,4 @@
-"""Exact small cases for boundaries, NULLs, ties and the original tool's quirks.
+"""Exact small cases for boundaries, NULLs, ties and the legacy definitions.
 
 All rows here are built by the test; driver codes and teams are made up.
 """

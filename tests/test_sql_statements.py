@@ -1,4 +1,4 @@
-"""Every job that has a SQL reference answer matches it on real tables, including the odd copy
+"""Every job whose result is stated in SQL matches that statement on real tables, including the odd copy
 (nulls, repeated rows, repeated keys)."""
 
 import os
@@ -48,7 +48,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
-def test_matches_reference_sql(spark, folder, duck, module, sql_module, name):
+def test_matches_sql_statement(spark, folder, duck, module, sql_module, name):
     got = getattr(module, name)(spark, folder)
     ref = duck.execute(getattr(sql_module, name.upper() + "_SQL")).df()
     assert_same_rows(got, ref, rel=1e-7, abs_tol=1e-7)

@@ -4,19 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import parse_session_clock, sample_std_of
 from pitlane.operators.dedupe import dedupe_laps
-from pitlane.schema import MEDIAN_FIELDS, MODE_FIELDS, PIT_FIELDS, STINT_KEY
+from pitlane.schema import LAP_KEY, MEDIAN_FIELDS, MODE_FIELDS, PIT_FIELDS, STINT_KEY
 from pitlane.sources.lap_store import type_laps
 
 RACE = ("RaceId",)
 
 
-def distinct_laps(docs: DataFrame) -> DataFrame:
-    """The analysis base: one typed row per (RaceId, Driver, LapNumber), earliest stored copy."""
+def distinct_laps(docs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The analysis base: one typed row per (RaceId, Driver, LapNumber), earliest stored copy.
+
+    ``columns`` limits the lap fields carried: the store scan then reads only
+    those columns (plus the key and ``doc_id``), which the whole-row copy
+    selection would otherwise prevent.
+    """
+    if columns is not None:
+        wanted = ["doc_id", *LAP_KEY, *[c for c in columns if c not in LAP_KEY]]
+        return type_laps(dedupe_laps(docs.select(*wanted)), complete=False)
     return type_laps(dedupe_laps(docs))
 
 
@@ -76,20 +84,26 @@ def sector_features(laps: DataFrame) -> DataFrame:
 def stint_features(laps: DataFrame, keys: Sequence[str] = STINT_KEY) -> DataFrame:
     """Attach stint statistics to every lap: laps in the stint, mean, sample spread and best lap time.
 
-    A window over the stint rather than an aggregate and join: a stint is a
-    handful of laps of one car, so each window partition is small, and no
-    second pass over the laps is needed.  Laps with no stint get NULLs.
+    An aggregate per stint (combined map-side) joined back, not a window: a
+    window would put every row of a stint in one task, which is unbounded
+    when stored copies are kept and one session was stored many times.  Laps
+    with no stint get NULLs.
     """
-    w = Window.partitionBy(*keys)
-    has = F.col("Stint").isNotNull()
-    return laps.withColumns(
-        {
-            "StintLaps": F.when(has, F.count(F.lit(1)).over(w)).cast("bigint"),
-            "StintAvgLapTime": F.when(has, F.avg("LapTime").over(w)),
-            "StintLapTimeStd": F.when(has, F.stddev_samp("LapTime").over(w)),
-            "StintBestLap": F.when(has, F.min("LapTime").over(w)),
-        }
+    keys = list(keys)
+    stats = laps.where(F.col("Stint").isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("StintLaps"),
+        F.avg("LapTime").alias("StintAvgLapTime"),
+        F.stddev_samp("LapTime").alias("StintLapTimeStd"),
+        F.min("LapTime").alias("StintBestLap"),
     )
+    stats = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "StintLaps", "StintAvgLapTime",
+                         "StintLapTimeStd", "StintBestLap")
+    cond = None
+    for k in keys:
+        c = F.col(k) == F.col(f"_s_{k}")
+        cond = c if cond is None else cond & c
+    joined = laps.join(stats, cond, "left")
+    return joined.select(*laps.columns, "StintLaps", "StintAvgLapTime", "StintLapTimeStd", "StintBestLap")
 
 
 def avg_speed(laps: DataFrame) -> DataFrame:

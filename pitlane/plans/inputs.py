@@ -15,9 +15,12 @@ def store(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_lap_documents(spark, root)
 
 
-def laps(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct typed laps, built lazily: for jobs that read them once."""
-    return distinct_laps(store(spark, root))
+def laps(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Distinct typed laps, built lazily, for jobs that read them once.
+
+    Naming the lap fields a job uses keeps the store scan to those columns.
+    """
+    return distinct_laps(store(spark, root), list(columns) if columns else None)
 
 
 def shared_laps(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pitlane.operators import cleaning, dedupe, filters, pits, ratings, stints
 from pitlane.plans import inputs
 from pitlane.schema import LAP_KEY
+
+# Lap fields the stint tables read.
+STINT_FIELDS = ("Stint", "Compound", "LapTime")
 from pitlane.session import materialize, output_path
 from pitlane.sources import tables
 from pitlane.sources.lap_store import type_laps
@@ -27,7 +30,7 @@ def dedupe_laps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_session_times(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.normalize_session_times(inputs.laps(spark, root))
+    return cleaning.normalize_session_times(inputs.laps(spark, root, "Time", "LapStartDate", "LapStartTime", "LapTime"))
 
 
 def impute_race_medians(spark: SparkSession, root: str) -> DataFrame:
@@ -35,23 +38,23 @@ def impute_race_medians(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lap_sector_features(spark: SparkSession, root: str) -> DataFrame:
-    out = cleaning.sector_features(inputs.laps(spark, root))
+    out = cleaning.sector_features(inputs.laps(spark, root, "LapTime", "Sector1Time", "Sector2Time", "Sector3Time"))
     return out.select(*LAP_KEY, "Sector1Ratio", "Sector2Ratio", "Sector3Ratio", "SectorConsistency")
 
 
 def stint_features(spark: SparkSession, root: str) -> DataFrame:
-    out = cleaning.stint_features(inputs.laps(spark, root))
+    out = cleaning.stint_features(inputs.laps(spark, root, "Stint", "LapTime"))
     return out.select(*LAP_KEY, "Stint", "StintLaps", "StintAvgLapTime", "StintLapTimeStd", "StintBestLap")
 
 
 def assign_team(spark: SparkSession, root: str) -> DataFrame:
-    out = ratings.assign_team(inputs.laps(spark, root), tables.read_drivers(spark, root))
+    out = ratings.assign_team(inputs.laps(spark, root, "Team"), tables.read_drivers(spark, root))
     return out.select(*LAP_KEY, "Team")
 
 
 def lap_ratings(spark: SparkSession, root: str) -> DataFrame:
     drivers = tables.read_drivers(spark, root)
-    teamed = ratings.assign_team(inputs.laps(spark, root), drivers)
+    teamed = ratings.assign_team(inputs.laps(spark, root, "Team"), drivers)
     out = ratings.attach_ratings(teamed, drivers, tables.read_teams(spark, root))
     return out.select(*LAP_KEY, "Team", "TeamPerformance", "DriverPerformance")
 
@@ -71,11 +74,11 @@ def lap_degradation_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stint_summary(spark: SparkSession, root: str) -> DataFrame:
-    return stints.stint_summary(inputs.laps(spark, root))
+    return stints.stint_summary(inputs.laps(spark, root, *STINT_FIELDS))
 
 
 def stint_endpoint_degradation(spark: SparkSession, root: str) -> DataFrame:
-    return stints.stint_endpoint_degradation(inputs.laps(spark, root))
+    return stints.stint_endpoint_degradation(inputs.laps(spark, root, *STINT_FIELDS))
 
 
 def stint_degradation_slope(spark: SparkSession, root: str) -> DataFrame:

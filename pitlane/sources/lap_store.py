@@ -36,11 +36,12 @@ def typed_lap_column(df: DataFrame, name: str):
     return c.alias(name)
 
 
-def type_laps(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def type_laps(docs: DataFrame, keep: tuple[str, ...] = (), complete: bool = True) -> DataFrame:
     """Type every lap field: NaN and "" become NULL, text numbers and dates are parsed.
 
-    Fields absent from the input are added as NULL so that later steps can rely
-    on the full lap layout; ``keep`` names extra columns carried in front.
+    With ``complete``, fields absent from the input are added as NULL so that
+    later steps can rely on the full lap layout; otherwise only the present
+    fields are kept.  ``keep`` names extra columns carried in front.
     """
     present = set(docs.columns)
     cols = [F.col(k) for k in keep]
@@ -48,7 +49,7 @@ def type_laps(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     for name in LAP_FIELDS:
         if name in present:
             cols.append(typed_lap_column(docs, name))
-        else:
+        elif complete:
             cols.append(F.lit(None).cast(typed_field_type(name)).alias(name))
     return docs.select(*cols)
 

@@ -19,15 +19,15 @@ def driver_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lap_time_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return explore.lap_time_histogram(inputs.shared_laps(spark, root))
+    return explore.lap_time_histogram(inputs.shared_laps(spark, root, "LapTime"))
 
 
 def lap_time_density(spark: SparkSession, root: str) -> DataFrame:
-    return explore.lap_time_density(inputs.shared_laps(spark, root))
+    return explore.lap_time_density(inputs.shared_laps(spark, root, "LapTime"))
 
 
 def lap_time_box_by_driver(spark: SparkSession, root: str) -> DataFrame:
-    return explore.box_summary(inputs.shared_laps(spark, root), ["RaceId", "Driver"], "LapTime")
+    return explore.box_summary(inputs.shared_laps(spark, root, "LapTime"), ["RaceId", "Driver"], "LapTime")
 
 
 def degradation_box_by_compound(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def top_drivers_by_pace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_pit_times(spark: SparkSession, root: str) -> DataFrame:
-    summary = pits.pit_stop_summary(pits.paired_pit_stops(inputs.shared_laps(spark, root)))
+    summary = pits.pit_stop_summary(pits.paired_pit_stops(inputs.shared_laps(spark, root, "PitInTime", "PitOutTime")))
     out = explore.top_k(summary, 10, [F.asc_nulls_last("AvgPitStopTime"), F.asc("Driver")])
     return out.select("RaceId", "Rank", "Driver", "AvgPitStopTime", "BestPitStopTime", "PitStopCount")
 

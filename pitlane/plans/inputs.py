@@ -23,14 +23,23 @@ def laps(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     return distinct_laps(store(spark, root), list(columns) if columns else None)
 
 
-def shared_laps(spark: SparkSession, root: str) -> DataFrame:
+# Lap fields the race projection and the tyre models read.
+RACE_FIELDS = (
+    "LapTime", "Stint", "PitInTime", "TyreLife", "Compound", "Team", "Sector1Time", "Sector2Time", "Sector3Time",
+)
+
+
+def shared_laps(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """Distinct typed laps written once, for jobs that read them in several branches."""
-    return materialize(laps(spark, root), "distinct_laps")
+    return materialize(laps(spark, root, *columns), "distinct_laps")
 
 
-def imputed_laps(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct laps with race medians and modes filled in (pit times left as they are)."""
-    return impute_race_medians(shared_laps(spark, root))
+def imputed_laps(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Distinct laps with race medians and modes filled in (pit times left as they are).
+
+    With ``columns``, only those fields are carried and filled.
+    """
+    return impute_race_medians(shared_laps(spark, root, *columns))
 
 
 def enrich(imputed: DataFrame, drivers: DataFrame, teams: DataFrame, initial: float | None = None) -> DataFrame:
@@ -39,14 +48,14 @@ def enrich(imputed: DataFrame, drivers: DataFrame, teams: DataFrame, initial: fl
     return attach_ratings(assign_team(rated, drivers), drivers, teams)
 
 
-def cleaned_laps(spark: SparkSession, root: str, initial: float | None = None) -> DataFrame:
+def cleaned_laps(spark: SparkSession, root: str, initial: float | None = None, columns=RACE_FIELDS) -> DataFrame:
     """The cleaned lap table, written once per job.
 
     Only the distinct laps and the result are written: the per-race fills,
     per-stint slopes and per-compound rates in between are small aggregates,
     cheaper to recompute inside the plan than to write a full lap table.
     """
-    imputed = imputed_laps(spark, root)
+    imputed = imputed_laps(spark, root, *(columns or ()))
     drivers = tables.read_drivers(spark, root)
     teams = tables.read_teams(spark, root)
     return materialize(enrich(imputed, drivers, teams, initial), "cleaned_laps")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from pitlane.operators import cleaning, dedupe, filters, pits, ratings, stints
 from pitlane.plans import inputs
-from pitlane.schema import LAP_KEY
+from pitlane.schema import LAP_KEY, PIT_FIELDS
 
-# Lap fields the stint tables read.
+# Lap fields the stint tables and the degradation slopes read.
 STINT_FIELDS = ("Stint", "Compound", "LapTime")
+SLOPE_FIELDS = ("LapTime", "PitInTime", "Stint", "TyreLife")
 from pitlane.session import materialize, output_path
 from pitlane.sources import tables
 from pitlane.sources.lap_store import type_laps
@@ -68,7 +69,7 @@ def degradation_laps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lap_degradation_rate(spark: SparkSession, root: str) -> DataFrame:
-    imputed = materialize(inputs.imputed_laps(spark, root), "imputed_laps")
+    imputed = materialize(inputs.imputed_laps(spark, root, *SLOPE_FIELDS, "Compound"), "imputed_laps")
     out = stints.lap_degradation_rate(imputed)
     return out.select(*LAP_KEY, "TireDegradationRate")
 
@@ -82,20 +83,20 @@ def stint_endpoint_degradation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stint_degradation_slope(spark: SparkSession, root: str) -> DataFrame:
-    return stints.stint_degradation_slope(inputs.shared_laps(spark, root))
+    return stints.stint_degradation_slope(inputs.shared_laps(spark, root, *SLOPE_FIELDS))
 
 
 def compound_degradation(spark: SparkSession, root: str) -> DataFrame:
-    laps = inputs.shared_laps(spark, root)
+    laps = inputs.shared_laps(spark, root, *SLOPE_FIELDS, "Compound")
     return stints.compound_degradation(laps, stints.stint_degradation_slope(laps))
 
 
 def paired_pit_stops(spark: SparkSession, root: str) -> DataFrame:
-    return pits.paired_pit_stops(inputs.shared_laps(spark, root))
+    return pits.paired_pit_stops(inputs.shared_laps(spark, root, *PIT_FIELDS))
 
 
 def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
-    return pits.pit_stop_summary(pits.paired_pit_stops(inputs.shared_laps(spark, root)))
+    return pits.pit_stop_summary(pits.paired_pit_stops(inputs.shared_laps(spark, root, *PIT_FIELDS)))
 
 
 def pit_stop_summary_compat(spark: SparkSession, root: str) -> DataFrame:

@@ -84,7 +84,7 @@ def race_outcome_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def race_prediction_v1(spark: SparkSession, root: str) -> DataFrame:
-    return race.race_prediction_v1(inputs.imputed_laps(spark, root))
+    return race.race_prediction_v1(inputs.imputed_laps(spark, root, "LapTime"))
 
 
 def anchored_race_times(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,8 @@ def sample_std_of(*cols: Column) -> Column:
     for c in cols[1:]:
         sq = sq + F.coalesce((c - mean) * (c - mean), F.lit(0.0))
     return F.when(n >= 2, F.sqrt(sq / (n - 1)))
+
+
+def interval_to_seconds(c: Column) -> Column:
+    """A day-time interval as float seconds (fraction kept); NULL stays NULL."""
+    return c.cast("decimal(18,6)").cast("double")

@@ -10,7 +10,10 @@ DEFAULT_DRIVER_RATING = 10.0
 
 
 def assign_team(laps: DataFrame, drivers: DataFrame) -> DataFrame:
-    """The roster team overwrites the feed's team; drivers off the roster keep the lap's own team."""
+    """The roster team overwrites the feed's team; drivers off the roster keep the lap's own team
+    (``"Unknown"`` when the laps carry no team column at all)."""
+    if "Team" not in laps.columns:
+        laps = laps.withColumn("Team", F.lit("Unknown"))
     roster = drivers.where(F.col("Team").isNotNull()).select(
         "Driver", F.col("Team").alias("_roster_team")
     )

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.functions.columns import blank_to_null, null_if_nan, parse_lap_timestamp, text_to_double
+from pitlane.functions.columns import (
+    blank_to_null,
+    interval_to_seconds,
+    null_if_nan,
+    parse_lap_timestamp,
+    text_to_double,
+)
 from pitlane.schema import (
     BOOLEAN_FIELDS,
     DOUBLE_FIELDS,
@@ -62,3 +68,30 @@ def load_lap_store(docs: DataFrame) -> DataFrame:
 def write_documents(laps: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Insert-only append to the store; nothing is updated or merged."""
     laps.write.mode("append").format(fmt).save(path)
+
+
+# Lap fields that timing sources deliver as durations (day-time intervals).
+DURATION_FIELDS = [
+    "LapTime", "PitOutTime", "PitInTime", "Sector1Time", "Sector2Time", "Sector3Time",
+    "Sector1SessionTime", "Sector2SessionTime", "Sector3SessionTime", "LapStartTime",
+]
+
+
+def normalize_times(
+    df: DataFrame, duration_cols: list[str] | None = None, timestamp_cols: list[str] | None = None
+) -> DataFrame:
+    """Prepare laps for the topic: durations to float seconds, timestamps to text; absent columns skipped.
+
+    The session clock ``Time`` is sent as its text form and is not converted.
+    """
+    durations = [c for c in (DURATION_FIELDS if duration_cols is None else duration_cols) if c in df.columns]
+    stamps = [c for c in (TIMESTAMP_FIELDS if timestamp_cols is None else timestamp_cols) if c in df.columns]
+    dtypes = dict(df.dtypes)
+    changes = {}
+    for c in durations:
+        if dtypes[c].startswith("interval"):
+            changes[c] = interval_to_seconds(F.col(c))
+    for c in stamps:
+        if dtypes[c].startswith("timestamp"):
+            changes[c] = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return df.withColumns(changes) if changes else df

@@ -266,3 +266,34 @@ def test_approximate_quantiles_stay_within_one_percent_of_rank(spark):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_durations_become_seconds_and_timestamps_text(spark):
+    from pitlane.sources.lap_store import normalize_times
+
+    df = spark.sql(
+        "SELECT INTERVAL '0 00:01:38.123' DAY TO SECOND AS LapTime, CAST(NULL AS INTERVAL DAY TO SECOND) AS PitInTime, "
+        "TIMESTAMP_NTZ'2023-04-16 15:40:52.231' AS LapStartDate, '0 days 01:02:03' AS Time"
+    )
+    row = normalize_times(df).first()
+    assert math.isclose(row.LapTime, 98.123) and row.PitInTime is None
+    assert row.LapStartDate == "2023-04-16 15:40:52.231000" and row.Time == "0 days 01:02:03"
+
+
+def test_store_is_insert_only(spark, scratch_dir):
+    from pitlane.sources.lap_store import write_documents
+
+    path = scratch_dir + "/store"
+    df = spark.createDataFrame([("a", 1)], "doc_id string, RaceId bigint")
+    write_documents(df, path)
+    write_documents(df, path)
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_roster_fills_unknown_team_when_laps_have_none(spark):
+    from pitlane.operators.ratings import assign_team
+
+    laps = spark.createDataFrame([(1, "AAA"), (1, "BBB")], "RaceId bigint, Driver string")
+    roster = spark.createDataFrame([("AAA", "T1")], "Driver string, Team string")
+    got = {r.Driver: r.Team for r in assign_team(laps, roster).collect()}
+    assert got == {"AAA": "T1", "BBB": "Unknown"}

@@ -12,14 +12,14 @@ from pitlane.schema import LAP_KEY, PIT_FIELDS
 # Lap fields the stint tables and the degradation slopes read.
 STINT_FIELDS = ("Stint", "Compound", "LapTime")
 SLOPE_FIELDS = ("LapTime", "PitInTime", "Stint", "TyreLife")
-from pitlane.session import materialize, output_path
+from pitlane.session import materialize, output_path, spread
 from pitlane.sources import tables
 from pitlane.sources.lap_store import type_laps
 
 
 def load_lap_store(spark: SparkSession, root: str) -> DataFrame:
     """Every stored lap, copies included, typed and without the store id."""
-    return type_laps(inputs.store(spark, root))
+    return type_laps(spread(inputs.store(spark, root)))
 
 
 def dedupe_laps(spark: SparkSession, root: str) -> DataFrame:

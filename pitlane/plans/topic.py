@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.plans import inputs
-from pitlane.session import output_path
+from pitlane.session import output_path, spread
 from pitlane.sources import tables
 from pitlane.sources import topic as codec
 
@@ -13,12 +13,12 @@ from pitlane.sources import topic as codec
 def publish_laps(spark: SparkSession, root: str) -> DataFrame:
     """Encodes every stored lap (copies included) and writes the messages as files with broker columns."""
     path = output_path(spark, "topic/lap-telemetry", unique=True)
-    codec.publish_laps(inputs.store(spark, root), path)
+    codec.publish_laps(spread(inputs.store(spark, root)), path)
     return spark.read.parquet(path)
 
 
 def decode_lap_messages(spark: SparkSession, root: str) -> DataFrame:
-    return codec.decode_lap_messages(tables.read_lap_messages(spark, root))
+    return codec.decode_lap_messages(spread(tables.read_lap_messages(spark, root)))
 
 
 def reject_malformed_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -83,3 +83,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's cores when the input arrived in fewer splits.
+
+    Row-wise jobs (typing, encoding, decoding) otherwise run in as many tasks
+    as the input has splits; a large store has far more splits than cores, so
+    this is a no-op there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

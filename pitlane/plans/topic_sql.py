@@ -48,3 +48,21 @@ SELECT "partition", "offset", "timestamp", value,
 FROM (SELECT *, try(decode(value)) AS t FROM lap_messages)
 WHERE value IS NULL OR t IS NULL OR NOT json_valid(t) OR NOT (ltrim(t) LIKE '{%')
 """
+
+# Each lap once: the copy with the smallest (offset, partition), over decodable messages with a full key.
+_FIRST_COPIES = f"""{_OBJECTS},
+decoded AS ({_DECODE_SELECT} FROM objects),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY RaceId, Driver, LapNumber ORDER BY "offset", "partition") AS rn
+  FROM decoded WHERE RaceId IS NOT NULL AND Driver IS NOT NULL AND LapNumber IS NOT NULL)"""
+
+STREAM_LAP_DEDUPE_SQL = f"WITH {_FIRST_COPIES}\nSELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1"
+
+STREAM_DRIVER_PACE_SQL = f"""WITH {_FIRST_COPIES}
+SELECT RaceId, Driver, count(*) AS Laps, count(LapTime) AS TimedLaps, avg(LapTime) AS AvgLapTime,
+  min(LapTime) AS BestLapTime
+FROM ranked WHERE rn = 1 GROUP BY RaceId, Driver
+"""
+
+# The store receives exactly the decodable messages, copies included.
+INGEST_LAP_STREAM_SQL = DECODE_LAP_MESSAGES_SQL

@@ -6,5 +6,3 @@ effects, trains lap-time and degradation models with Spark ML, and projects
 every race's finishing order.  Every operator is a DataFrame -> DataFrame
 function that handles all races at once, keyed by ``RaceId``.
 """
-
-__all__ = ["schema"]

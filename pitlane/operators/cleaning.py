@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.columns import parse_session_clock, sample_std_of
 from pitlane.operators.dedupe import dedupe_laps
-from pitlane.schema import LAP_KEY, MEDIAN_FIELDS, MODE_FIELDS, PIT_FIELDS, STINT_KEY
+from pitlane.schema import LAP_KEY, MEDIAN_FIELDS, MODE_FIELDS, STINT_KEY
 from pitlane.sources.lap_store import type_laps
 
 RACE = ("RaceId",)

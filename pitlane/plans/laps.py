@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitlane.operators import cleaning, dedupe, filters, pits, ratings, stints
 from pitlane.plans import inputs

@@ -43,7 +43,7 @@ objects AS (SELECT "partition", "offset", t::JSON AS j FROM texts
 {_DECODE_SELECT} FROM objects"""
 
 REJECT_MALFORMED_MESSAGES_SQL = """
-SELECT "partition", "offset", "timestamp", value,
+SELECT "partition", "offset", "timestamp"::TIMESTAMP AS "timestamp", value,
   CASE WHEN value IS NULL THEN 'null_value' ELSE 'invalid_json' END AS reason
 FROM (SELECT *, try(decode(value)) AS t FROM lap_messages)
 WHERE value IS NULL OR t IS NULL OR NOT json_valid(t) OR NOT (ltrim(t) LIKE '{%')

@@ -12,21 +12,41 @@ from pitlane.schema import LAP_DOCUMENT_SCHEMA, MESSAGE_SCHEMA
 DIMENSION_ROW_LIMIT = 100_000
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    reader = spark.read.format(fmt)
+FILE_FORMATS = ("parquet", "json", "orc", "csv", "avro")
+
+
+def read_table(
+    spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema=None, options: dict | None = None
+) -> DataFrame:
+    """One table: ``{root}/{name}.parquet`` (or ``{root}/{name}`` for other file formats).
+
+    Other formats (a document-store or broker connector) are read from their
+    ``options`` alone, e.g. connection, database and collection.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
+    if fmt not in FILE_FORMATS:
+        return reader.load()
     suffix = f".{fmt}" if fmt == "parquet" else ""
     return reader.load(f"{root.rstrip('/')}/{name}{suffix}")
 
 
-def read_lap_documents(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+def read_lap_documents(
+    spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
     """The lap store with its declared schema (no inference on the large table)."""
-    return read_table(spark, root, "lap_documents", fmt, LAP_DOCUMENT_SCHEMA)
+    return read_table(spark, root, "lap_documents", fmt, LAP_DOCUMENT_SCHEMA, options)
 
 
-def read_lap_messages(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, root, "lap_messages", fmt, MESSAGE_SCHEMA)
+def read_lap_messages(
+    spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None
+) -> DataFrame:
+    """The telemetry topic with the broker's columns; for ``fmt="kafka"`` pass the broker options
+    (``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets``...)."""
+    if fmt == "kafka":
+        return spark.read.format("kafka").options(**(options or {})).load()
+    return read_table(spark, root, "lap_messages", fmt, MESSAGE_SCHEMA, options)
 
 
 def read_races(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitlane.functions.columns import parse_lap_timestamp, parse_session_clock, sample_std_of, text_to_double
 from pitlane.operators import cleaning, dedupe, explore, filters, pits, race, stints, weather
 from pitlane.schema import TYPED_LAP_SCHEMA
+from tests.conftest import tables_dir as tables_root
 
 
 def lap(**kw):
@@ -297,3 +298,12 @@ def test_roster_fills_unknown_team_when_laps_have_none(spark):
     roster = spark.createDataFrame([("AAA", "T1")], "Driver string, Team string")
     got = {r.Driver: r.Team for r in assign_team(laps, roster).collect()}
     assert got == {"AAA": "T1", "BBB": "Unknown"}
+
+
+def test_store_reads_other_file_formats(spark, scratch_dir):
+    from pitlane.sources import tables
+
+    src = tables.read_lap_documents(spark, tables_root("sf0.001"))
+    src.limit(50).write.mode("overwrite").json(scratch_dir + "/json/lap_documents")
+    back = tables.read_lap_documents(spark, scratch_dir + "/json", fmt="json")
+    assert back.count() == 50 and back.columns == src.columns

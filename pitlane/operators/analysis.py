@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitlane.operators.cleaning import distinct_laps, impute_race_medians, sector_features, stint_features
+from pitlane.operators.cleaning import avg_speed, distinct_laps, impute_race_medians, sector_features, stint_features
 from pitlane.operators.filters import trim_slow_laps
 from pitlane.operators.race import anchor_results, project_race, race_prediction_v1
 from pitlane.operators.ratings import assign_team, attach_ratings
@@ -31,7 +31,7 @@ def clean_laps(docs: DataFrame, drivers: DataFrame, teams: DataFrame, version: i
         return stint_features(out).drop("StintAvgLapTime", "StintLapTimeStd", "StintBestLap")
     rated = lap_degradation_rate(imputed, initial=0.0 if compat else None)
     enriched = attach_ratings(assign_team(rated, drivers), drivers, teams)
-    return stint_features(sector_features(enriched))
+    return stint_features(sector_features(avg_speed(enriched)))
 
 
 def predict_race(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,8 +102,3 @@ def lap_degradation_rate(
     )
     rate = F.coalesce(F.col("_stint_rate"), F.col("_compound_rate"), F.lit(float(default)))
     return joined.select(*laps.columns, rate.alias("TireDegradationRate"))
-
-
-def degradation_by_stint_length(stints: DataFrame, keys: Sequence[str] = ("RaceId", "Compound")) -> DataFrame:
-    """Mean stint length per race and compound (a compact strategy table)."""
-    return stints.groupBy(*keys).agg(F.avg("StintLength").alias("AvgStintLength"))

@@ -25,7 +25,7 @@ def clean_laps(spark: SparkSession, root: str) -> DataFrame:
     """Default cleaning: de-duplicate, impute (pit times kept), add sector shares, stint statistics,
     degradation rate, roster team and ratings; writes the cleaned lap table."""
     cleaned = inputs.cleaned_laps(spark, root, columns=None)
-    out = cleaning.stint_features(cleaning.sector_features(cleaned))
+    out = cleaning.stint_features(cleaning.sector_features(cleaning.avg_speed(cleaned)))
     return _write(out, "tables/clean_laps")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import cleaning, explore, filters, pits, race, ratings, stints, weather
 from pitlane.plans import inputs, models
 from pitlane.plans import race as race_plans
-from pitlane.schema import MEDIAN_FIELDS, PIT_FIELDS
+from pitlane.schema import DOUBLE_FIELDS, MEDIAN_FIELDS, PIT_FIELDS
 from pitlane.session import materialize, output_path
 from pitlane.sources import tables
 from pitlane.sources.lap_store import type_laps
@@ -89,7 +89,7 @@ def _pit_reports(spark: SparkSession, laps: DataFrame, imputed: DataFrame) -> Da
 def explore_laps(spark: SparkSession, root: str) -> DataFrame:
     """Exploration run: writes the profile, driver table, histogram, density and three box summaries;
     returns an index of the written tables with their row counts."""
-    return _explore(inputs.shared_laps(spark, root))
+    return _explore(inputs.shared_laps(spark, root, *DOUBLE_FIELDS, "Compound"))
 
 
 def _explore(laps: DataFrame) -> DataFrame:

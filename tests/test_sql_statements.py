@@ -5,7 +5,19 @@ import os
 
 import pytest
 
-from pitlane.plans import explore, explore_sql, laps, laps_sql, race, race_sql, streams, topic, topic_sql
+from pitlane.plans import (
+    explore,
+    explore_sql,
+    jobs,
+    jobs_sql,
+    laps,
+    laps_sql,
+    race,
+    race_sql,
+    streams,
+    topic,
+    topic_sql,
+)
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, tables_dir
 
@@ -33,6 +45,7 @@ CASES = [
 ]
 
 CASES += [(topic, topic_sql, n) for n in ["decode_lap_messages", "read_topic_batch", "reject_malformed_messages"]]
+CASES += [(jobs, jobs_sql, n) for n in ["clean_laps", "clean_laps_v1", "clean_laps_compat", "race_prediction_compat"]]
 CASES += [
     (streams, topic_sql, n) for n in ["ingest_lap_stream", "stream_lap_dedupe", "stream_driver_pace"]
 ]

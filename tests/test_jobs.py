@@ -76,3 +76,13 @@ def test_legacy_projection_is_anchored(spark, folder):
     out = jobs.race_prediction_compat(spark, folder)
     assert out.where("Anchored").count() > 0
     assert out.where("WeatherImpact IS NULL").count() == 0
+
+
+def test_full_analysis_scores_the_default_projection(spark, folder):
+    from pitlane.plans import race_sql
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck_for
+
+    out = jobs.full_race_analysis(spark, folder)
+    assert_same_rows(out, duck_for(folder).execute(race_sql.POSITION_ACCURACY_SQL).df(), rel=1e-9)
+    assert os.path.isdir(os.path.join(shared_dir(spark), "reports", "race_predictions"))

@@ -106,3 +106,17 @@ SELECT e.RaceId, e.Bin, e.BinStart, e.BinEnd, count(v.x) AS Count
 FROM e LEFT JOIN v ON v.RaceId = e.RaceId AND v.x >= e.BinStart AND (v.x < e.BinEnd OR e.Bin = e.k)
 GROUP BY e.RaceId, e.Bin, e.BinStart, e.BinEnd
 """
+
+# The exploration job's index: each written table with its row count.
+_EXPLORE_TABLES = {
+    "lap_profile": LAP_PROFILE_SQL,
+    "driver_performance": DRIVER_PERFORMANCE_SQL,
+    "lap_time_histogram": LAP_TIME_HISTOGRAM_SQL,
+    "lap_time_density": LAP_TIME_DENSITY_SQL,
+    "lap_time_box_by_driver": LAP_TIME_BOX_BY_DRIVER_SQL,
+    "degradation_box_by_compound": DEGRADATION_BOX_BY_COMPOUND_SQL,
+    "stint_length_box_by_compound": STINT_LENGTH_BOX_BY_COMPOUND_SQL,
+}
+EXPLORE_LAPS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"Table\", count(*) AS Rows FROM ({sql})" for name, sql in _EXPLORE_TABLES.items()
+)

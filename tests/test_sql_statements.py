@@ -46,6 +46,7 @@ CASES = [
 
 CASES += [(topic, topic_sql, n) for n in ["decode_lap_messages", "read_topic_batch", "reject_malformed_messages"]]
 CASES += [(jobs, jobs_sql, n) for n in ["clean_laps", "clean_laps_v1", "clean_laps_compat", "race_prediction_compat"]]
+CASES += [(jobs, explore_sql, "explore_laps")]
 CASES += [
     (streams, topic_sql, n) for n in ["ingest_lap_stream", "stream_lap_dedupe", "stream_driver_pace"]
 ]

@@ -22,7 +22,7 @@ from pitlane.llm.words import Words, groups, in_groups, window_hashes, window_mi
 ANCHOR = 3
 
 #: Bytes of text whose own repeats are found before anything is sent.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 SENT = "bucket int, doc_ids array<long>, starts array<int>, lengths array<int>, packed binary"
 SPANS = "doc_id long, start int, stop int"
@@ -112,12 +112,12 @@ def repeated_spans(docs: DataFrame, window: int = 20, buckets: int | None = None
     """Runs of words (``doc_id``, ``start``, ``stop``) covered by passages that also start earlier.
 
     Earlier means in a document with a smaller id, or nearer to the start of the same one. Spans may
-    touch or overlap. ``buckets`` defaults to eight for each shuffle partition, so that a bucket stays
+    touch or overlap. ``buckets`` defaults to four for each shuffle partition, so that a bucket stays
     small however large the corpus is.
     """
     if window < ANCHOR:
         raise ValueError(f"window must be at least {ANCHOR} words")
-    buckets = buckets or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

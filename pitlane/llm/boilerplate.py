@@ -62,7 +62,7 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source")
     drops = found.where(F.struct("doc_id", "at") != F.col("first")).groupBy(F.col("doc_id").alias("_doc"))
     drops = drops.agg(F.collect_set("at").alias("_drop"))
     joined = named.join(drops, named["doc_id"] == drops["_doc"], "left")
-    cleaned = F.arrow_udf(_without, "string")(F.when(F.col("_drop").isNotNull(), named["text"]), F.col("_drop"))
+    cleaned = F.arrow_udf(_without, "string")(F.when(drops["_drop"].isNotNull(), named["text"]), drops["_drop"])
     kept = [F.coalesce(cleaned, named["text"]).alias("text") if c == "text" else named[c] for c in named.columns]
     total = F.when(named["text"].isNull(), 0).otherwise(F.size(F.split(named["text"], "\n")))
-    return joined.select(*kept, total.cast("long").alias("n_lines"), F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_removed"))
+    return joined.select(*kept, total.cast("long").alias("n_lines"), F.coalesce(F.size(drops["_drop"]), F.lit(0)).cast("long").alias("n_removed"))

@@ -18,7 +18,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     keyed = labels.select(F.col("doc_id").alias("_doc"), F.col(label).cast("int").alias("label"), F.xxhash64("doc_id").alias("_order")).where("_doc is not null").distinct()
     chosen = reduce(DataFrame.unionByName, (keyed.where(F.col("label") == x).orderBy("_order", "_doc").limit(rows) for x in (0, 1)))
     half = F.pmod(F.shiftright("_order", 8), F.lit(2)).cast("int").alias("half")
-    joined = docs.where("text is not null").join(F.broadcast(chosen), F.col("doc_id") == F.col("_doc"))
+    joined = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), F.col("doc_id") == F.col("_doc"))
     return joined.select("doc_id", "text", "label", half)
 
 

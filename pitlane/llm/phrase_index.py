@@ -60,7 +60,7 @@ def alignments(index: DataFrame, items: DataFrame) -> DataFrame:
     """Candidates (``doc_id``, ``item``, ``shift``): word i of the item may be word ``shift + i`` of the document."""
     anchors = bounded_broadcast(materialize(_anchors(index, items), "anchors"), ANCHOR_ROWS)
     places = index.join(anchors, "term").select("doc_id", "item", "start", "needed", (F.col("at") - F.col("q")).alias("shift"))
-    met = places.groupBy("doc_id", "item", "start", "shift", "needed").count().where(F.col("count") == F.col("needed"))
+    met = places.groupBy("doc_id", "item", "start", "shift", "needed").count().where(F.col("count") >= F.col("needed"))
     return met.select("doc_id", "item", "shift").distinct()
 
 

@@ -25,6 +25,9 @@ PIECE = 1000
 
 DICTIONARY_BYTES = 110 << 10
 
+#: Bytes of text from which a dictionary can be built.
+LEAST_TEXT = 10_000
+
 
 def _pieces(text: bytes) -> list[bytes]:
     return [text[i : i + PIECE] for i in range(0, len(text), PIECE)]
@@ -34,8 +37,9 @@ def _gains(texts: Iterator[pa.Array], dictionaries: tuple[bytes, bytes]) -> Iter
     """Bytes saved by the good dictionary over the bad one, for each byte of text."""
     squeeze = []
     for raw in dictionaries:
-        known = zstandard.ZstdCompressionDict(raw)
-        known.precompute_compress(level=3)
+        known = zstandard.ZstdCompressionDict(raw) if raw else None
+        if known:
+            known.precompute_compress(level=3)
         plain = {"write_content_size": False, "write_dict_id": False, "write_checksum": False}
         squeeze.append(zstandard.ZstdCompressor(level=3, dict_data=known, **plain).compress)
     good, bad = squeeze
@@ -67,7 +71,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     """Fit on labelled documents: up to ``rows`` of each class, half for the dictionaries, half to calibrate.
 
     The dictionaries see up to ``pieces`` pieces of each class. ``labels`` has ``doc_id`` and the label,
-    1 for good text; null labels are ignored. Raises ``ValueError`` if a class has too little text.
+    1 for good text; null labels are ignored. If a class has too little text for a dictionary, texts can't be
+    told apart: all get the same score, the share of good labels (0.5 without labels).
     """
     sample = labelled_sample(docs, labels, label, rows)
 
@@ -82,8 +87,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", rows
     for x in (1, 0):
         chosen = cuts.where(F.col("label") == x).orderBy(F.xxhash64("piece"), "piece").limit(pieces)
         seen = [bytes(r.piece) for r in chosen.select("piece").collect()]
-        if sum(map(len, seen)) < 10 * PIECE:
-            raise ValueError(f"too little text with {label} = {x} to build a dictionary from")
+        if sum(map(len, seen)) < LEAST_TEXT:
+            dictionaries = [b"", b""]
+            break
         size = min(DICTIONARY_BYTES, max(1024, sum(map(len, seen)) // 8))
         dictionaries.append(zstandard.train_dictionary(size, seen).as_bytes())
     pair = (dictionaries[0], dictionaries[1])

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.words import Words, groups, in_groups, window_hashes, window_minima
+from pitlane.llm.words import Words, groups, in_groups, unused, window_hashes, window_minima
 
 #: Words in the groups of which a window's smallest is its minimiser.
 ANCHOR = 3
@@ -167,5 +167,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, buckets: int | None = None
     spans = spans.agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
     cut = F.arrow_udf(lambda texts, spans: in_groups(_cut, texts, spans), KEPT)
     named = docs.drop("kept_text", "n_words", "n_removed")
-    joined = named.join(spans, named["doc_id"] == spans["_doc"], "left").drop("_doc")
-    return joined.withColumn("_cut", cut("text", "_spans")).select(*(named[c] for c in named.columns), "_cut.*")
+    joined, made = named.join(spans, named["doc_id"] == spans["_doc"], "left"), unused(named, "cut")
+    return joined.select(*(named[c] for c in named.columns), cut(named["text"], spans["_spans"]).alias(made)).select(*named.columns, f"{made}.*")

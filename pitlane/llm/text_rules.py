@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.labelled import labelled_sample
-from pitlane.llm.words import Words, groups, in_groups, mix, window_hashes
+from pitlane.llm.words import Words, groups, in_groups, mix, unused, window_hashes
 
 #: Characters that mark markup, tables and code.
 SYMBOLS = "#*$%&|<>"
@@ -103,13 +103,16 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
 
 
 def likelihood_ratios(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 20000) -> np.ndarray:
-    """Log-likelihood ratio of each cell, trusted text over corpus, with one n-gram added to each cell.
+    """Log-likelihood ratio of each cell, trusted text over corpus.
 
-    Trusted are up to ``rows`` documents whose label is 1; the corpus counts cover every document.
+    Trusted are up to ``rows`` documents whose label is 1; the corpus counts cover every document. The
+    trusted counts start from ``CELLS`` n-grams spread as in the corpus, so that little trusted text
+    says little, and none says nothing.
     """
-    trusted = ngram_counts(labelled_sample(docs, labels.where(F.col(label) == 1), label, rows)) + 1
     corpus = ngram_counts(docs) + 1
-    return np.log(trusted / trusted.sum()) - np.log(corpus / corpus.sum())
+    trusted = ngram_counts(labelled_sample(docs, labels.where(F.col(label) == 1), label, rows))
+    share = corpus / corpus.sum()
+    return np.log((trusted + CELLS * share) / (trusted.sum() + CELLS)) - np.log(share)
 
 
 def ngram_score(text: Column | str, ratios: np.ndarray) -> Column:
@@ -132,7 +135,8 @@ def rule_verdicts(docs: DataFrame, ratios: np.ndarray, least: float = -0.12, min
     """
     new = [*MEASURES, "ngram_score", "base_failed", "kept"]
     named = docs.drop(*new)
-    scored = named.withColumns({"_m": measures("text"), "ngram_score": ngram_score("text", ratios)})
+    made = unused(named, "measured")
+    scored = named.withColumns({made: measures("text"), "ngram_score": ngram_score("text", ratios)})
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    scored = scored.select(*named.columns, "_m.*", "ngram_score").withColumn("base_failed", failed)
+    scored = scored.select(*named.columns, f"{made}.*", "ngram_score").withColumn("base_failed", failed)
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("ngram_score") >= least))

@@ -37,7 +37,8 @@ def piece_scores(ranks: bytes) -> dict[bytes, float]:
     """
     pairs = [line.split() for line in ranks.splitlines()]
     known = {base64.b64decode(a): int(b) for a, b in pairs}
-    return {x: -log(r + 1 if len(x) > 1 else 10 * len(known)) for x, r in known.items()}
+    last = 10 * max(known.values(), default=0) + 10
+    return {x: -log(r + 1 if len(x) > 1 else last) for x, r in known.items()}
 
 
 class PrefixTrie:

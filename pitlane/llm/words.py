@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: The bytes that end a word: space and the control characters from tab to carriage return.
 BLANK = np.zeros(256, bool)
@@ -19,6 +20,14 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the DataFrame doesn't have."""
+    taken = {x.lower() for x in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     h = (h ^ (h >> np.uint64(32))) * _MIX

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Lap timestamps: `YYYY-MM-DD HH:MM:SS` with an optional fraction of up to six digits.
 _TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+# Decimal numbers, with an exponent or without.
+_NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # Session clock text such as `0 days 01:23:45.678000`.
 _CLOCK_PATTERN = r"^(\d+) days (\d{2}):(\d{2}):(\d{2}(?:\.\d+)?)$"
 
@@ -17,8 +19,19 @@ def null_if_nan(c: Column) -> Column:
 
 
 def text_to_double(c: Column) -> Column:
-    """Numeric text to DOUBLE: decimals parse, "", "n/a", NaN and other text give NULL."""
-    return null_if_nan(c.try_cast("double"))
+    """Text that is a decimal number to DOUBLE; "", "n/a", NaN, "inf", "12d" and other text give NULL."""
+    return F.when(c.rlike(_NUMBER_PATTERN), c.try_cast("double"))
+
+
+def json_object(text: Column) -> Column:
+    """Text holding exactly one JSON object, white space aside, as VARIANT; anything else is NULL.
+
+    The JSON parser ignores what follows the first value. So the text is parsed as the first of two
+    array elements: the second only stays in its place if the text is one whole value.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = (F.try_variant_get(parsed, "$[1]", "string") == "0") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(text.rlike(r"^\s*\{") & whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def blank_to_null(c: Column) -> Column:

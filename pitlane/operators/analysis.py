@@ -13,7 +13,10 @@ from pitlane.schema import MEDIAN_FIELDS, PIT_FIELDS
 from pitlane.sources.lap_store import type_laps
 
 
-def clean_laps(docs: DataFrame, drivers: DataFrame, teams: DataFrame, version: int = 2, compat: bool = False) -> DataFrame:
+def clean_laps(
+    docs: DataFrame, drivers: DataFrame, teams: DataFrame, version: int = 2, compat: bool = False,
+    order: tuple[str, ...] = ("doc_id",),
+) -> DataFrame:
     """Clean stored lap documents into the analysis table.
 
     Version 1: typing, race median and mode fill, sector shares and stint lap
@@ -21,9 +24,10 @@ def clean_laps(docs: DataFrame, drivers: DataFrame, teams: DataFrame, version: i
     statistics, the tyre degradation rate and both ratings.  ``compat`` keeps
     stored copies, fills pit times with race medians too and starts every
     degradation rate at 0 (the legacy definitions); by default copies are
-    removed first and pit times keep their NULLs.
+    removed first and pit times keep their NULLs.  ``order`` says which copy
+    came first; laps from the topic have ``("offset", "partition")``.
     """
-    laps = type_laps(docs) if compat else distinct_laps(docs)
+    laps = type_laps(docs) if compat else distinct_laps(docs, order=order)
     median_cols = [*MEDIAN_FIELDS, *PIT_FIELDS] if compat else MEDIAN_FIELDS
     imputed = impute_race_medians(laps, median_cols=median_cols)
     if version == 1:

@@ -15,17 +15,20 @@ from pitlane.sources.lap_store import type_laps
 RACE = ("RaceId",)
 
 
-def distinct_laps(docs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_laps(
+    docs: DataFrame, columns: Sequence[str] | None = None, order: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """The analysis base: one typed row per (RaceId, Driver, LapNumber), earliest stored copy.
 
     ``columns`` limits the lap fields carried: the store scan then reads only
-    those columns (plus the key and ``doc_id``), which the whole-row copy
-    selection would otherwise prevent.
+    those columns (plus the key and ``order``), which the whole-row copy
+    selection would otherwise prevent.  ``order`` says which copy came first:
+    ``("offset", "partition")`` for laps from the topic, ingested or decoded.
     """
     if columns is not None:
-        wanted = ["doc_id", *LAP_KEY, *[c for c in columns if c not in LAP_KEY]]
-        return type_laps(dedupe_laps(docs.select(*wanted)), complete=False)
-    return type_laps(dedupe_laps(docs))
+        wanted = [*order, *LAP_KEY, *[c for c in columns if c not in LAP_KEY]]
+        return type_laps(dedupe_laps(docs.select(*wanted), order=order), complete=False)
+    return type_laps(dedupe_laps(docs, order=order))
 
 
 def race_fill_values(

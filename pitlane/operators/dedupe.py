@@ -32,12 +32,3 @@ def keep_first_copy(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def dedupe_laps(docs: DataFrame, keys: Sequence[str] = LAP_KEY, order: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One stored document per (RaceId, Driver, LapNumber): the earliest stored (smallest doc_id)."""
     return keep_first_copy(docs, keys, order)
-
-
-# Expected result in SQL (DuckDB): the copy with the smallest doc_id per lap key.
-DEDUPE_LAPS_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY RaceId, Driver, LapNumber ORDER BY doc_id) AS rn
-  FROM lap_documents)
-WHERE rn = 1
-"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.functions.columns import null_if_nan
+from pitlane.functions.columns import json_object, null_if_nan
 
 # Record used when a reply failed or lacks a field: 20 °C, 60 %, 10 m/s, dry, clear, no cloud, 1013 hPa.
 DEFAULT_WEATHER = {
@@ -50,8 +50,8 @@ def latest_reply(responses: DataFrame) -> DataFrame:
 
 
 def parse_weather_body(body) -> dict:
-    """The seven weather fields of a reply body; all NULL when the body is not valid JSON."""
-    v = F.try_parse_json(body)
+    """The seven weather fields of a reply body; all NULL when the body is not one JSON object."""
+    v = json_object(body)
 
     def get(path: str, dtype: str = "double"):
         value = F.try_variant_get(v, path, dtype)

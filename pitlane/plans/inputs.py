@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlane.operators.cleaning import distinct_laps, impute_race_medians
 from pitlane.operators.ratings import assign_team, attach_ratings
 from pitlane.operators.stints import lap_degradation_rate
+from pitlane.schema import LAP_KEY
 from pitlane.session import materialize
 from pitlane.sources import tables
+from pitlane.sources.topic import decode_lap_messages
 
 
 def store(spark: SparkSession, root: str) -> DataFrame:
@@ -29,6 +31,12 @@ RACE_FIELDS = (
 )
 
 
+def topic_laps(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Distinct typed laps from all messages on the topic: of redelivered copies, the first one sent."""
+    decoded = decode_lap_messages(tables.read_lap_messages(spark, root)).dropna(subset=LAP_KEY)
+    return distinct_laps(decoded, columns or None, order=("offset", "partition"))
+
+
 def shared_laps(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """Distinct typed laps written once, for jobs that read them in several branches."""
     return materialize(laps(spark, root, *columns), "distinct_laps")
@@ -48,14 +56,19 @@ def enrich(imputed: DataFrame, drivers: DataFrame, teams: DataFrame, initial: fl
     return attach_ratings(assign_team(rated, drivers), drivers, teams)
 
 
-def cleaned_laps(spark: SparkSession, root: str, initial: float | None = None, columns=RACE_FIELDS) -> DataFrame:
-    """The cleaned lap table, written once per job.
+def cleaned_laps(
+    spark: SparkSession, root: str, initial: float | None = None, columns=RACE_FIELDS, laps: DataFrame | None = None
+) -> DataFrame:
+    """The cleaned lap table, written once per job, from the lap store or from the distinct ``laps`` given.
 
     Only the distinct laps and the result are written: the per-race fills,
     per-stint slopes and per-compound rates in between are small aggregates,
     cheaper to recompute inside the plan than to write a full lap table.
     """
-    imputed = imputed_laps(spark, root, *(columns or ()))
+    if laps is None:
+        imputed = imputed_laps(spark, root, *(columns or ()))
+    else:
+        imputed = impute_race_medians(materialize(laps, "distinct_laps"))
     drivers = tables.read_drivers(spark, root)
     teams = tables.read_teams(spark, root)
     return materialize(enrich(imputed, drivers, teams, initial), "cleaned_laps")

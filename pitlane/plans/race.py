@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlane.operators import filters, race, weather
 from pitlane.plans import inputs
@@ -48,9 +49,11 @@ def race_pace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def theoretical_best_lap(spark: SparkSession, root: str) -> DataFrame:
-    return race.theoretical_best_lap(race.race_pace(kept_laps(spark, root))).select(
-        "RaceId", "Driver", "TheoreticalBestLap"
-    )
+    """Reads only lap and sector times from the lap store."""
+    sectors = [f"Sector{i}Time" for i in (1, 2, 3)]
+    kept = filters.trim_slow_laps(inputs.imputed_laps(spark, root, "LapTime", *sectors))
+    bests = kept.groupBy("RaceId", "Driver").agg(*(F.min(c).alias(f"{c}_min") for c in sectors))
+    return race.theoretical_best_lap(bests).select("RaceId", "Driver", "TheoreticalBestLap")
 
 
 def _impact(spark: SparkSession, root: str) -> DataFrame:
@@ -76,13 +79,25 @@ def race_outcome_prediction(spark: SparkSession, root: str) -> DataFrame:
     The cleaned laps are written as a table and read back, which both cuts the
     lineage and lets every later step reuse them without recomputation.
     """
+    return _reported(race_table(spark, root, cleaned_laps(spark, root)), "race_predictions")
+
+
+def _reported(table: DataFrame, report: str) -> DataFrame:
+    """The race table, written once and also as a CSV report."""
+    spark = table.sparkSession
     table_path = output_path(spark, "race_table", unique=True)
-    race_table(spark, root, cleaned_laps(spark, root)).write.mode("overwrite").parquet(table_path)
+    table.write.mode("overwrite").parquet(table_path)
     result = spark.read.parquet(table_path)
-    write_report(result, output_path(spark, "reports/race_predictions"))
+    write_report(result, output_path(spark, f"reports/{report}"))
     return result
 
 
+def topic_race_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """The same projection straight from the laps on the telemetry topic, without a lap store."""
+    laps = inputs.topic_laps(spark, root, *inputs.RACE_FIELDS)
+    return _reported(race_table(spark, root, inputs.cleaned_laps(spark, root, laps=laps)), "topic_race_predictions")
+
+
 def race_prediction_v1(spark: SparkSession, root: str) -> DataFrame:
     return race.race_prediction_v1(inputs.imputed_laps(spark, root, "LapTime"))
 

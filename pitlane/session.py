@@ -40,7 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Root folder for tables the jobs write.
 
     Taken from ``spark.pitlane.output.dir`` when set, else from the cluster's shared
-    ``spark.checkpoint.dir``, else from the SQL warehouse folder.
+    ``spark.checkpoint.dir``, else from the SQL warehouse folder, which must not be a local one on a
+    cluster.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
@@ -50,7 +51,10 @@ def shared_dir(spark: SparkSession) -> str:
     )
     if ckpt:
         return ckpt.rstrip("/") + "/pitlane"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/pitlane"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+        raise ValueError(f"executors can't share {warehouse}: set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to a shared folder")
+    return warehouse + "/pitlane"
 
 
 def output_path(spark: SparkSession, name: str, unique: bool = False) -> str:
@@ -83,14 +87,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the session's cores when the input arrived in fewer splits.
-
-    Row-wise jobs (typing, encoding, decoding) otherwise run in as many tasks
-    as the input has splits; a large store has far more splits than cores, so
-    this is a no-op there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

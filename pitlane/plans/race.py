@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators import filters, race, weather
+from pitlane.operators import filters, form, pit_plan, pits, race, weather
 from pitlane.plans import inputs
 from pitlane.session import output_path
 from pitlane.sources import tables
@@ -120,3 +120,16 @@ def position_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def position_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return race.position_accuracy(position_comparison(spark, root))
+
+
+def team_recent_form(spark: SparkSession, root: str) -> DataFrame:
+    return form.team_recent_form(
+        tables.read_races(spark, root), tables.read_race_results(spark, root), tables.read_drivers(spark, root)
+    )
+
+
+def best_pit_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest plan with 0 to 3 stops for every race, from the laps and stops driven in it."""
+    laps = inputs.shared_laps(spark, root, "LapTime", "TyreLife", "Compound", "PitInTime", "PitOutTime")
+    clean = filters.degradation_laps(laps)
+    return pit_plan.best_pit_plan(clean, pits.paired_pit_stops(laps), tables.read_races(spark, root))

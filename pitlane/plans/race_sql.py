@@ -205,3 +205,16 @@ SELECT RaceId, count(*) AS Compared, count(*) FILTER (WHERE Match) AS Matches,
   100.0 * count(*) FILTER (WHERE Match) / count(*) AS AccuracyPct
 FROM comparison GROUP BY RaceId
 """
+
+TEAM_RECENT_FORM_SQL = """
+WITH numbered AS (SELECT RaceId, row_number() OVER (ORDER BY season, round, RaceId) AS n FROM races),
+best AS (
+  SELECT d.Team, r.n, min(p.position) AS position
+  FROM race_results p JOIN numbered r USING (RaceId) JOIN drivers d USING (Driver)
+  WHERE p.position IS NOT NULL AND d.Team IS NOT NULL GROUP BY ALL),
+earlier AS (
+  SELECT r.RaceId, b.Team, b.position, b.n, row_number() OVER (PARTITION BY r.RaceId, b.Team ORDER BY b.n DESC) AS back
+  FROM numbered r JOIN best b ON b.n < r.n)
+SELECT RaceId, Team, list(position ORDER BY n DESC) AS last_5_races, avg(position) AS TeamRecentPerformance
+FROM earlier WHERE back <= 5 GROUP BY RaceId, Team
+"""

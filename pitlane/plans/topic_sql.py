@@ -66,3 +66,21 @@ FROM ranked WHERE rn = 1 GROUP BY RaceId, Driver
 
 # The store receives exactly the decodable messages, copies included.
 INGEST_LAP_STREAM_SQL = DECODE_LAP_MESSAGES_SQL
+
+AUDIT_LAP_INGEST_SQL = f"""WITH {_OBJECTS},
+decoded AS ({_DECODE_SELECT} FROM objects),
+sent AS (
+  SELECT RaceId, nullif(Driver, '') AS Driver, LapNumber, count(*) AS copies,
+    first(LapTime ORDER BY "offset", "partition") AS LapTime
+  FROM decoded WHERE RaceId IS NOT NULL AND Driver IS NOT NULL AND LapNumber IS NOT NULL GROUP BY ALL),
+stored AS (
+  SELECT RaceId, nullif(Driver, '') AS Driver, LapNumber, count(*) AS copies,
+    first(CASE WHEN isnan(LapTime) THEN NULL ELSE LapTime END ORDER BY doc_id) AS LapTime
+  FROM lap_documents WHERE nullif(Driver, '') IS NOT NULL AND NOT isnan(LapNumber) GROUP BY ALL)
+SELECT coalesce(a.RaceId, b.RaceId) AS RaceId,
+  coalesce(sum(a.copies), 0) AS TopicMessages, coalesce(sum(b.copies), 0) AS StoredDocuments,
+  count(a.RaceId) AS TopicLaps, count(b.RaceId) AS StoredLaps,
+  count(*) FILTER (b.RaceId IS NULL) AS LostLaps, count(*) FILTER (a.RaceId IS NULL) AS StoreOnlyLaps,
+  count(*) FILTER (a.RaceId IS NOT NULL AND b.RaceId IS NOT NULL AND a.LapTime IS DISTINCT FROM b.LapTime) AS ChangedLaps
+FROM sent a FULL JOIN stored b ON a.RaceId = b.RaceId AND a.Driver = b.Driver AND a.LapNumber = b.LapNumber
+GROUP BY 1"""

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 
 
@@ -12,6 +13,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (bytes, bytearray, memoryview)):

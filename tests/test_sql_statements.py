@@ -41,10 +41,11 @@ CASES = [
         "race_circuit_locations", "race_weather", "override_weather", "weather_impact", "race_start_epoch",
         "race_pace", "theoretical_best_lap", "race_time_components", "race_outcome_prediction",
         "race_prediction_v1", "anchored_race_times", "race_leaderboard", "position_comparison", "position_accuracy",
+        "team_recent_form",
     ]
 ]
 
-CASES += [(topic, topic_sql, n) for n in ["decode_lap_messages", "read_topic_batch", "reject_malformed_messages"]]
+CASES += [(topic, topic_sql, n) for n in ["decode_lap_messages", "read_topic_batch", "reject_malformed_messages", "audit_lap_ingest"]]
 CASES += [(jobs, jobs_sql, n) for n in ["clean_laps", "clean_laps_v1", "clean_laps_compat", "race_prediction_compat"]]
 CASES += [(jobs, explore_sql, "explore_laps")]
 CASES += [

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.functions.columns import parse_session_clock, sample_std_of
+from pitlane.functions.columns import null_if_nan, parse_session_clock, sample_std_of
 from pitlane.operators.dedupe import dedupe_laps
+from pitlane.operators.race_values import join_race_values
 from pitlane.schema import LAP_KEY, MEDIAN_FIELDS, MODE_FIELDS, STINT_KEY
 from pitlane.sources.lap_store import type_laps
 
@@ -63,7 +64,7 @@ def impute_race_medians(
     median_cols = [c for c in median_cols if c in laps.columns]
     mode_cols = [c for c in mode_cols if c in laps.columns]
     fills = race_fill_values(laps, median_cols, mode_cols, keys)
-    joined = laps.join(fills, list(keys), "left")
+    joined = join_race_values(laps, fills, keys)
     out = []
     for c in laps.columns:
         if c in median_cols:
@@ -109,8 +110,14 @@ def stint_features(laps: DataFrame, keys: Sequence[str] = STINT_KEY) -> DataFram
     return joined.select(*laps.columns, "StintLaps", "StintAvgLapTime", "StintLapTimeStd", "StintBestLap")
 
 
+def attach_distance(laps: DataFrame, distances: DataFrame) -> DataFrame:
+    """Laps with the measured ``Distance``; laps never measured have NULL.  Rows sent twice count once."""
+    measured = distances.groupBy(*LAP_KEY).agg(F.max(null_if_nan(F.col("Distance"))).alias("Distance"))
+    return laps.join(measured, LAP_KEY, "left")
+
+
 def avg_speed(laps: DataFrame) -> DataFrame:
-    """Average speed from an optional ``Distance`` column; laps without one are returned unchanged."""
+    """Average speed in metres a second from an optional ``Distance`` column; laps without one are returned unchanged."""
     if "Distance" not in laps.columns:
         return laps
     return laps.withColumn("AvgSpeed", F.try_divide(F.col("Distance"), F.col("LapTime")))

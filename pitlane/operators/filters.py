@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.operators.race_values import join_race_values
+
 RACE = ("RaceId",)
 
 
@@ -20,7 +22,7 @@ def race_quantile(
 def trim_slow_laps(laps: DataFrame, q: float = 0.95, keys: Sequence[str] = RACE) -> DataFrame:
     """Keep laps strictly faster than their race's ``q`` lap-time quantile; untimed laps are dropped."""
     threshold = race_quantile(laps, q, keys=keys)
-    return laps.join(threshold, list(keys), "inner").where(F.col("LapTime") < F.col("_threshold")).select(
+    return join_race_values(laps, threshold, keys, "inner").where(F.col("LapTime") < F.col("_threshold")).select(
         *laps.columns
     )
 

@@ -21,10 +21,12 @@ def _write(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def clean_laps(spark: SparkSession, root: str) -> DataFrame:
+def clean_laps(spark: SparkSession, root: str, laps: DataFrame | None = None) -> DataFrame:
     """Default cleaning: de-duplicate, impute (pit times kept), add sector shares, stint statistics,
-    degradation rate, roster team and ratings; writes the cleaned lap table."""
-    cleaned = inputs.cleaned_laps(spark, root, columns=None)
+    degradation rate, roster team and ratings; writes the cleaned lap table.
+
+    ``laps`` are distinct laps from another source than the folder's lap store."""
+    cleaned = inputs.cleaned_laps(spark, root, columns=None, laps=laps)
     out = cleaning.stint_features(cleaning.sector_features(cleaning.avg_speed(cleaned)))
     return _write(out, "tables/clean_laps")
 
@@ -75,7 +77,7 @@ def race_prediction_compat(spark: SparkSession, root: str) -> DataFrame:
 
 def pit_strategy(spark: SparkSession, root: str) -> DataFrame:
     """Pit and stint report: the pit summary and the stint table (for every race), both as CSV."""
-    laps = inputs.shared_laps(spark, root)
+    laps = inputs.shared_laps(spark, root, "Stint", "Compound", "LapTime", *PIT_FIELDS)
     return _pit_reports(spark, laps, cleaning.impute_race_medians(laps))
 
 

@@ -43,6 +43,12 @@ def lap_sector_features(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*LAP_KEY, "Sector1Ratio", "Sector2Ratio", "Sector3Ratio", "SectorConsistency")
 
 
+def lap_speeds(spark: SparkSession, root: str) -> DataFrame:
+    """Average speed of every lap that was timed and measured, else NULL."""
+    laps = cleaning.attach_distance(inputs.laps(spark, root, "LapTime"), tables.read_lap_distances(spark, root))
+    return cleaning.avg_speed(laps).select(*LAP_KEY, "Distance", "AvgSpeed")
+
+
 def stint_features(spark: SparkSession, root: str) -> DataFrame:
     out = cleaning.stint_features(inputs.laps(spark, root, "Stint", "LapTime"))
     return out.select(*LAP_KEY, "Stint", "StintLaps", "StintAvgLapTime", "StintLapTimeStd", "StintBestLap")
@@ -101,5 +107,5 @@ def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def pit_stop_summary_compat(spark: SparkSession, root: str) -> DataFrame:
     """Pit statistics under the legacy definitions: every stored copy, pit times median-filled."""
-    rows = pits.same_row_pit_stops(type_laps(inputs.store(spark, root)))
-    return pits.pit_stop_summary(rows)
+    rows = inputs.store(spark, root).select("RaceId", "Driver", *PIT_FIELDS)
+    return pits.same_row_pit_summary(type_laps(rows, complete=False))

@@ -226,3 +226,10 @@ SELECT RaceId, Driver, LapNumber,
   LapStartTime + LapTime AS LapEndSeconds
 FROM laps
 """
+
+LAP_SPEEDS_SQL = f"""WITH {LAPS_CTE},
+measured AS (
+  SELECT RaceId, Driver, LapNumber, max(Distance) AS Distance FROM lap_distances WHERE NOT isnan(Distance) GROUP BY ALL)
+SELECT l.RaceId, l.Driver, l.LapNumber, m.Distance, m.Distance / nullif(l.LapTime, 0) AS AvgSpeed
+FROM laps l LEFT JOIN measured m ON l.RaceId = m.RaceId AND l.Driver = m.Driver AND l.LapNumber = m.LapNumber
+"""

@@ -73,13 +73,16 @@ def race_table(spark: SparkSession, root: str, cleaned: DataFrame | None = None)
     return out.select(*race.RACE_TABLE_COLUMNS)
 
 
-def race_outcome_prediction(spark: SparkSession, root: str) -> DataFrame:
+def race_outcome_prediction(
+    spark: SparkSession, root: str, laps: DataFrame | None = None, report: str = "race_predictions"
+) -> DataFrame:
     """Flagship job: clean once, project every race, write the race table and its CSV report.
 
     The cleaned laps are written as a table and read back, which both cuts the
     lineage and lets every later step reuse them without recomputation.
+    ``laps`` are distinct laps from another source than the folder's lap store.
     """
-    return _reported(race_table(spark, root, cleaned_laps(spark, root)), "race_predictions")
+    return _reported(race_table(spark, root, inputs.cleaned_laps(spark, root, laps=laps)), report)
 
 
 def _reported(table: DataFrame, report: str) -> DataFrame:
@@ -95,7 +98,7 @@ def _reported(table: DataFrame, report: str) -> DataFrame:
 def topic_race_prediction(spark: SparkSession, root: str) -> DataFrame:
     """The same projection straight from the laps on the telemetry topic, without a lap store."""
     laps = inputs.topic_laps(spark, root, *inputs.RACE_FIELDS)
-    return _reported(race_table(spark, root, inputs.cleaned_laps(spark, root, laps=laps)), "topic_race_predictions")
+    return race_outcome_prediction(spark, root, laps, "topic_race_predictions")
 
 
 def race_prediction_v1(spark: SparkSession, root: str) -> DataFrame:

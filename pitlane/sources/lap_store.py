@@ -46,7 +46,8 @@ def type_laps(docs: DataFrame, keep: tuple[str, ...] = (), complete: bool = True
 
     With ``complete``, fields absent from the input are added as NULL so that
     later steps can rely on the full lap layout; otherwise only the present
-    fields are kept.  ``keep`` names extra columns carried in front.
+    fields are kept.  ``keep`` names extra columns carried in front.  Some sources
+    add a ``Distance`` to the lap layout; it is kept.
     """
     present = set(docs.columns)
     cols = [F.col(k) for k in keep]
@@ -56,6 +57,8 @@ def type_laps(docs: DataFrame, keep: tuple[str, ...] = (), complete: bool = True
             cols.append(typed_lap_column(docs, name))
         elif complete:
             cols.append(F.lit(None).cast(typed_field_type(name)).alias(name))
+    if "Distance" in present:
+        cols.append(null_if_nan(F.col("Distance").cast("double")).alias("Distance"))
     return docs.select(*cols)
 
 

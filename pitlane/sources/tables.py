@@ -53,6 +53,10 @@ def read_races(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "races")
 
 
+def read_lap_distances(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "lap_distances")
+
+
 def read_race_results(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "race_results")
 

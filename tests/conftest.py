@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "lap_documents", "lap_messages", "races", "race_results", "weather_responses", "circuits", "teams", "drivers",
+    "lap_distances",
 ]
 
 

@@ -3,7 +3,9 @@
 import contextlib
 import io
 
-from pitlane.plans import explore, laps, race
+from pitlane.operators import filters, race as race_operators
+from pitlane.plans import explore, inputs, laps, race
+from pitlane.sources.lap_store import type_laps
 from tests.conftest import tables_dir
 
 
@@ -34,3 +36,16 @@ def test_top_k_limits_each_group_before_ranking(spark):
 def test_flagship_has_no_cross_or_nested_loop_joins(spark):
     plan = _plan(race.race_table(spark, tables_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_a_replayed_race_is_spread_over_tasks(spark):
+    """Stored copies kept and no broadcast: the pace per driver must not follow from a join by race alone."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = filters.trim_slow_laps(type_laps(inputs.store(spark, tables_dir("sf0.001"))))
+        plan = _plan(race_operators.race_prediction_v1(kept))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(RaceId")]
+    assert any("_part" in e for e in exchanges) and any("Driver" in e and "_part" not in e for e in exchanges)

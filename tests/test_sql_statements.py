@@ -27,7 +27,7 @@ CASES = [
         "load_lap_store", "dedupe_laps", "normalize_session_times", "impute_race_medians", "lap_sector_features",
         "stint_features", "assign_team", "lap_ratings", "trim_slow_laps", "degradation_laps", "lap_degradation_rate",
         "stint_summary", "stint_endpoint_degradation", "stint_degradation_slope", "compound_degradation",
-        "paired_pit_stops", "pit_stop_summary", "pit_stop_summary_compat",
+        "paired_pit_stops", "pit_stop_summary", "pit_stop_summary_compat", "lap_speeds",
     ]
 ] + [
     (explore, explore_sql, n)

@@ -9,7 +9,9 @@ from pitlane.operators.analysis import clean_laps
 from pitlane.operators.cleaning import distinct_laps
 from pitlane.plans import race
 from pitlane.schema import LAP_KEY
+from pitlane.sources.tables import read_lap_documents
 from pitlane.sources.topic import decode_lap_messages
+from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 
 
@@ -51,3 +53,18 @@ def test_ingested_laps_can_be_cleaned(spark):
     dims = [spark.read.parquet(os.path.join(source, f"{n}.parquet")) for n in ("drivers", "teams")]
     cleaned = clean_laps(decoded, *dims, order=("offset", "partition"))
     assert cleaned.count() == distinct_laps(decoded, order=("offset", "partition")).count() > 0
+
+
+def test_laps_from_a_json_store_give_the_same_projection(spark, tmp_path):
+    source = tables_dir("sf0.001")
+    spark.read.parquet(f"{source}/lap_documents.parquet").write.json(f"{tmp_path}/lap_documents")
+    laps = distinct_laps(read_lap_documents(spark, str(tmp_path), "json", {"allowNonNumericNumbers": "true"}))
+    assert_same_rows(race.race_outcome_prediction(spark, source, laps), race.race_outcome_prediction(spark, source).toPandas())
+
+
+def test_a_measured_distance_gives_an_average_speed(spark):
+    """One lap, made up for the test."""
+    lap = spark.createDataFrame([("a", 1, "AAA", 1.0, 90.0, 4500.0)], "doc_id string, RaceId long, Driver string, LapNumber double, LapTime double, Distance double")
+    dims = [spark.read.parquet(f"{tables_dir('sf0.001')}/{n}.parquet") for n in ("drivers", "teams")]
+    assert clean_laps(lap, *dims).first().AvgSpeed == 50.0
+    assert "AvgSpeed" not in clean_laps(lap.drop("Distance"), *dims).columns

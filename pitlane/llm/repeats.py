@@ -3,7 +3,8 @@
 A passage is a run of ``window`` words. Comparing every window with every other would ship each word
 ``window`` times. Instead, consecutive windows that share their smallest word group (the minimiser)
 travel together as one packed string. Equal windows have equal minimisers, so they meet in the same
-bucket, where sorting finds the repeats.
+bucket, where sorting finds the repeats. A short phrase that very many different passages share would
+fill a bucket as their minimiser; its windows travel one by one, each to the bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.words import Words, groups, in_groups, unused, window_hashes, window_minima
+from pitlane.llm.words import Words, groups, in_groups, mix, unused, window_hashes, window_minima
 
 #: Words in the groups of which a window's smallest is its minimiser.
 ANCHOR = 3
@@ -24,12 +25,55 @@ ANCHOR = 3
 #: Bytes of text whose own repeats are found before anything is sent.
 CHUNK_BYTES = 8 << 20
 
+#: Packed strings (some 200 bytes each) that may share a minimiser before their windows part.
+CROWD = 20_000
+
+#: A task reports minimisers with at least this many strings; the few others of a task don't fill a bucket.
+REPORTED = 4
+
 SENT = "bucket int, doc_ids array<long>, starts array<int>, lengths array<int>, packed binary"
 SPANS = "doc_id long, start int, stop int"
 KEPT = "kept_text string, n_words long, n_removed long"
 
 
-def _pack(ids: np.ndarray, texts: pa.Array, window: int, buckets: int) -> Iterator[tuple]:
+def _minimisers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window's smallest word group, whether it lies in one document, and whether it goes on with the
+    string of the window before (with one more value at the end)."""
+    last = len(words) - window + 1
+    smallest = window_minima(window_hashes(words.hashes(), ANCHOR), window - ANCHOR + 1)
+    whole = words.doc[:last] == words.doc[window - 1 :]
+    same = np.zeros(last + 1, bool)
+    same[1:-1] = whole[1:] & whole[:-1] & (smallest[1:] == smallest[:-1])
+    return smallest, whole, same
+
+
+def crowded_minimisers(docs: DataFrame, window: int, crowd: int) -> np.ndarray:
+    """Sorted minimisers that more than ``crowd`` packed strings share; strings equal within a chunk count once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for rows in groups(batch["text"], CHUNK_BYTES):
+                words = Words(batch["text"][rows])
+                if len(words) >= window:
+                    smallest, whole, same = _minimisers(words, window)
+                    begin, end = np.flatnonzero(whole & ~same[:-1]), np.flatnonzero(whole & ~same[1:])
+                    value = window_hashes(words.hashes(), window)
+                    value = mix(value[begin]) + value[end]
+                    order = np.argsort(value)
+                    found.append(smallest[begin[order[np.diff(value[order], prepend=~value[order[:1]]) != 0]]])
+        ordered = np.sort(np.concatenate(found))
+        first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+        n = np.diff(first, append=len(ordered))
+        many = n >= REPORTED
+        yield pa.record_batch([pa.array(ordered[first[many]].view(np.int64)), pa.array(n[many])], names=["minimiser", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "minimiser long, n long").groupBy("minimiser").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > crowd).select("minimiser").toArrow()["minimiser"].to_numpy()
+    return np.sort(found.astype(np.int64).view(np.uint64))
+
+
+def _pack(ids: np.ndarray, texts: pa.Array, window: int, buckets: int, crowded: np.ndarray) -> Iterator[tuple]:
     """Rows of ``SENT`` for one chunk of documents in the order of their ids.
 
     A row holds the packed strings of a bucket. Strings that the chunk has had before are repeats
@@ -37,13 +81,13 @@ def _pack(ids: np.ndarray, texts: pa.Array, window: int, buckets: int) -> Iterat
     that fills the corpus arrives at its bucket once a chunk, not once a document.
     """
     words = Words(texts)
-    last = len(words) - window + 1
-    if last <= 0:
+    if len(words) < window:
         return
-    smallest = window_minima(window_hashes(words.hashes(), ANCHOR), window - ANCHOR + 1)
-    whole = words.doc[:last] == words.doc[window - 1 :]
-    same = np.zeros(last + 1, bool)
-    same[1:-1] = whole[1:] & whole[:-1] & (smallest[1:] == smallest[:-1])
+    smallest, whole, same = _minimisers(words, window)
+    if len(crowded):
+        alone = crowded[np.minimum(np.searchsorted(crowded, smallest), len(crowded) - 1)] == smallest
+        smallest = np.where(alone, window_hashes(words.hashes(), window), smallest)
+        same[:-1] &= ~alone
     begin, stop = np.flatnonzero(whole & ~same[:-1]), np.flatnonzero(whole & ~same[1:]) + window
     text, at = words.joined()
     doc_ids, starts = ids[words.doc[begin]], begin - words.first[words.doc[begin]]
@@ -108,32 +152,40 @@ def _repeats(table: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(np.concatenate(x) for x in zip(*spans))
 
 
-def repeated_spans(docs: DataFrame, window: int = 20, buckets: int | None = None) -> DataFrame:
-    """Runs of words (``doc_id``, ``start``, ``stop``) covered by passages that also start earlier.
-
-    Earlier means in a document with a smaller id, or nearer to the start of the same one. Spans may
-    touch or overlap. ``buckets`` defaults to four for each shuffle partition, so that a bucket stays
-    small however large the corpus is.
-    """
-    if window < ANCHOR:
-        raise ValueError(f"window must be at least {ANCHOR} words")
-    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def packed_strings(docs: DataFrame, window: int, buckets: int, crowd: int = CROWD) -> DataFrame:
+    """The rows of ``SENT`` for all documents: every window's text, in the bucket where its equals are."""
+    named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    crowded = crowded_minimisers(named, window, crowd)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in groups(batch["text"], CHUNK_BYTES):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 part = part.take(pa.compute.sort_indices(part["doc_id"]))
-                if made := list(_pack(part["doc_id"].to_numpy(), part["text"], window, buckets)):
+                if made := list(_pack(part["doc_id"].to_numpy(), part["text"], window, buckets, crowded)):
                     kinds = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
                     yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*made), kinds)], names=["bucket", "doc_ids", "starts", "lengths", "packed"])
 
+    return named.mapInArrow(send, SENT)
+
+
+def repeated_spans(docs: DataFrame, window: int = 20, buckets: int | None = None, crowd: int = CROWD) -> DataFrame:
+    """Runs of words (``doc_id``, ``start``, ``stop``) covered by passages that also start earlier.
+
+    Earlier means in a document with a smaller id, or nearer to the start of the same one. Spans may
+    touch or overlap. ``buckets`` defaults to four for each shuffle partition, so that a bucket stays
+    small however large the corpus is. Windows whose minimiser more than ``crowd`` strings share are
+    spread over the buckets; this changes no result.
+    """
+    if window < ANCHOR:
+        raise ValueError(f"window must be at least {ANCHOR} words")
+    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def find(table: pa.Table) -> pa.Table:
         ids, start, stop = _repeats(table, window)
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32())})
 
-    named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    return named.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(find, SPANS)
+    return packed_strings(docs, window, buckets, crowd).groupBy("bucket").applyInArrow(find, SPANS)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -155,7 +207,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(counts), pa.array(counts - np.diff(left))], ["kept_text", "n_words", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, buckets: int | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, buckets: int | None = None, crowd: int = CROWD) -> DataFrame:
     """Every document with ``kept_text``, the words outside repeated passages, ``n_words`` and ``n_removed``.
 
     Words are runs of characters other than ASCII white space; those kept are joined by one space.
@@ -163,7 +215,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, buckets: int | None = None
     text has no words. Documents without an id have no place in the order; they stay whole and make no
     other document's passage a repeat. Columns that carry one of the new names are replaced.
     """
-    spans = repeated_spans(docs, window, buckets).groupBy(F.col("doc_id").alias("_doc"))
+    spans = repeated_spans(docs, window, buckets, crowd).groupBy(F.col("doc_id").alias("_doc"))
     spans = spans.agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
     cut = F.arrow_udf(lambda texts, spans: in_groups(_cut, texts, spans), KEPT)
     named = docs.drop("kept_text", "n_words", "n_removed")

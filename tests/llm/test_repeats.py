@@ -1,9 +1,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from pitlane.llm.repeats import remove_repeats
+from pitlane.llm.repeats import packed_strings, remove_repeats
+from pitlane.llm.words import Words, window_hashes
 
 
 def plain(rows, n):
@@ -34,3 +38,20 @@ def test_repeated_passages_match_a_plain_search(spark, window):
     found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), window).collect()
     assert {r.doc_id: (r.kept_text, r.n_words, r.n_removed) for r in found} == plain(rows, window)
     assert len(found) == len(rows)
+
+
+def test_passages_around_a_common_phrase_are_spread_and_still_found(spark):
+    rng = random.Random(4)
+    phrases = [f"dear{i} valued customer" for i in range(20_000)]
+    phrase = phrases[int(np.argmin(window_hashes(Words(pa.array(phrases)).hashes(), 3)[::3]))]
+
+    def words():
+        return " ".join(f"w{rng.randrange(10_000)}" for _ in range(25))
+
+    rows = [(i, f"{words()} {phrase} {words()}") for i in range(600)]
+    rows += [(1000 + i, f"new {rows[i * 7][1]} end") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    sizes = packed_strings(docs, 20, 64, crowd=100).where("packed is not null").groupBy("bucket").agg(F.sum(F.size("starts")).alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < 3 * sizes.agg(F.avg("n")).first()[0]
+    found = remove_repeats(docs, 20, 64, crowd=100).collect()
+    assert {r.doc_id: (r.kept_text, r.n_words, r.n_removed) for r in found} == plain(rows, 20)

@@ -1,6 +1,6 @@
 """Rules on a text's form, and a comparison of its word n-grams with trusted text.
 
-Words and word pairs are hashed into a fixed number of cells. One multinomial over the cells comes from
+Words and word pairs are hashed into cells, whose number grows with the corpus. One multinomial over the cells comes from
 trusted documents, one from the whole corpus. A document whose n-grams fit the corpus much better than
 the trusted text, by the mean log-likelihood ratio of an n-gram, is rejected.
 """
@@ -11,16 +11,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.llm.labelled import labelled_sample
 from pitlane.llm.words import Words, groups, in_groups, mix, unused, window_hashes
 
 #: Characters that mark markup, tables and code.
 SYMBOLS = "#*$%&|<>"
 
-CELLS = 1 << 14
+#: Cells for a small corpus, and bytes of text for each cell of a large one (some 5,000 n-grams).
+LEAST_CELLS = 1 << 14
+CELL_BYTES = 1 << 14
+
+#: Cells that are summed up together.
+BLOCK = 1 << 12
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -77,42 +82,59 @@ def measures(text: Column | str, window: int = 8) -> Column:
     return F.arrow_udf(lambda texts: in_groups(lambda part: _measures(part, window), texts), kind)(text)
 
 
-def _cells(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _cells(words: Words, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of every word and every pair of neighbouring words, and the row it belongs to."""
     h = words.hashes()
     pair = np.flatnonzero(words.doc[1:] == words.doc[:-1])
     both = np.concatenate([h, window_hashes(h, 2)[pair]])
-    return (both % np.uint64(CELLS)).astype(np.int64), np.concatenate([words.doc, words.doc[pair]])
+    return (both % np.uint64(cells)).astype(np.int64), np.concatenate([words.doc, words.doc[pair]])
+
 
+def cell_count(docs: DataFrame) -> int:
+    """Number of cells for a corpus: a power of two in proportion to its text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST_CELLS, 1 << (size // CELL_BYTES).bit_length())
 
-def ngram_counts(docs: DataFrame) -> np.ndarray:
-    """How many n-grams of all the documents fall into each cell."""
+
+def ngram_counts(docs: DataFrame, cells: int) -> np.ndarray:
+    """How many n-grams of all the documents fall into each of ``cells`` cells, a multiple of ``BLOCK``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(cells, np.int64)
         for batch in batches:
             for part in groups(batch["text"]):
-                total += np.bincount(_cells(Words(batch["text"][part]))[0], minlength=CELLS)
-        yield pa.record_batch([pa.array([total])], names=["n"])
+                np.add.at(total, _cells(Words(batch["text"][part]), cells)[0], 1)
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        filled = [(i, squeeze(x.tobytes())) for i, x in enumerate(total.reshape(-1, BLOCK)) if x.any()]
+        yield pa.record_batch([pa.array([i for i, _ in filled], pa.int32()), pa.array([x for _, x in filled], pa.binary())], names=["block", "n"])
+
+    def add(table: pa.Table) -> pa.Table:
+        loosen, total = zstandard.ZstdDecompressor().decompress, np.zeros(BLOCK, np.int64)
+        for x in table["n"]:
+            total += np.frombuffer(loosen(x.as_buffer()), np.int64)
+        return pa.table({"block": table["block"][:1], "n": pa.array([total.tobytes()], pa.binary())})
 
-    cells = docs.select("text").mapInArrow(count, "n array<long>").select(F.posexplode("n").alias("cell", "n"))
-    out = np.zeros(CELLS)
-    for cell, n in cells.groupBy("cell").agg(F.sum("n")).collect():
-        out[cell] = n
-    return out
+    kind = "block int, n binary"
+    out = np.zeros((cells // BLOCK, BLOCK))
+    for block, n in docs.select("text").mapInArrow(count, kind).groupBy("block").applyInArrow(add, kind).collect():
+        out[block] = np.frombuffer(n, np.int64)
+    return out.ravel()
 
 
-def likelihood_ratios(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 20000) -> np.ndarray:
+def likelihood_ratios(docs: DataFrame, labels: DataFrame, label: str = "quality") -> np.ndarray:
     """Log-likelihood ratio of each cell, trusted text over corpus.
 
-    Trusted are up to ``rows`` documents whose label is 1; the corpus counts cover every document. The
-    trusted counts start from ``CELLS`` n-grams spread as in the corpus, so that little trusted text
-    says little, and none says nothing.
+    Trusted are all documents whose label is 1; the corpus counts cover every document. The trusted
+    counts start from one n-gram a cell, spread as in the corpus, so that little trusted text says
+    little, and none says nothing.
     """
-    corpus = ngram_counts(docs) + 1
-    trusted = ngram_counts(labelled_sample(docs, labels.where(F.col(label) == 1), label, rows))
+    cells = cell_count(docs)
+    corpus = ngram_counts(docs, cells) + 1
+    # Only ids are hashed for the join, so texts need no sorting.
+    good = labels.where(F.col(label) == 1).select(F.col("doc_id").alias("_doc")).hint("shuffle_hash")
+    trusted = ngram_counts(docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_doc"), "left_semi"), cells)
     share = corpus / corpus.sum()
-    return np.log((trusted + CELLS * share) / (trusted.sum() + CELLS)) - np.log(share)
+    return np.log((trusted + cells * share) / (trusted.sum() + cells)) - np.log(share)
 
 
 def ngram_score(text: Column | str, ratios: np.ndarray) -> Column:
@@ -120,7 +142,7 @@ def ngram_score(text: Column | str, ratios: np.ndarray) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        cell, row = _cells(words)
+        cell, row = _cells(words, len(ratios))
         return pa.array(np.bincount(row, ratios[cell], words.rows) / np.maximum(np.bincount(row, minlength=words.rows), 1))
 
     return F.arrow_udf(lambda texts: in_groups(score, texts), "double")(text)

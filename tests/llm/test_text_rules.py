@@ -2,7 +2,10 @@ import random
 import re
 from collections import Counter
 
-from pitlane.llm.text_rules import MEASURES, likelihood_ratios, measures, rule_verdicts
+import numpy as np
+from pyspark.sql import functions as F
+
+from pitlane.llm.text_rules import MEASURES, cell_count, likelihood_ratios, measures, ngram_counts, rule_verdicts
 
 
 def plain(text, n):
@@ -36,3 +39,17 @@ def test_texts_unlike_the_trusted_ones_are_rejected(spark):
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(100)], "doc_id long, quality int")
     found = rule_verdicts(docs, likelihood_ratios(docs, labels)).collect()
     assert all(r.kept == (r.doc_id % 4 > 0) for r in found)
+
+
+def test_all_trusted_documents_count(spark):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 5000).alias("text"))
+    n = ngram_counts(docs, 1 << 14)
+    share = (n + 1) / (n + 1).sum()
+    assert n.sum() == 25_000
+    found = likelihood_ratios(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert np.allclose(found, np.log((n + len(n) * share) / (n.sum() + len(n)) / share))
+
+
+def test_cells_grow_with_the_text(spark):
+    sizes = [cell_count(spark.range(n).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))) for n in (0, 1, 300, 1200)]
+    assert sizes == [1 << 14, 1 << 14, 1 << 15, 1 << 17]

@@ -27,7 +27,7 @@ NO_LETTER[[*range(65, 91), *range(97, 123)]] = False
 #: Bytes of the beginnings that serve as features, for words that are longer than that.
 BEGINNINGS = (4, 5, 6, 7, 8)
 
-#: Words in a chain. Longer texts are several chains, so that many chains are worked on at once.
+#: Words in a chain for training. Longer texts are several chains there, so that many are worked on at once.
 CHAIN = 64
 
 
@@ -81,6 +81,29 @@ def _marginals(odds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndar
     return both / (1 + both), ahead, behind
 
 
+def _tagged(own: np.ndarray, counts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Probability that each word is toxic, by forward-backward over whole documents of so many words.
+
+    ``own`` has each word's own log-odds. All documents take a step at once, those that are at an end drop out.
+    """
+    odds = np.exp(np.clip(own, -30, 30))
+    order = np.argsort(-counts, kind="stable")
+    first, sizes = (np.cumsum(counts) - counts)[order], -counts[order]
+    longest = int(counts.max(initial=0))
+    reach = np.searchsorted(sizes, -np.arange(longest), "left").tolist()
+    ahead, behind = odds.copy(), np.ones_like(odds)
+    for t in range(1, longest):
+        at = first[: reach[t]] + t
+        before = ahead[at - 1]
+        ahead[at] = odds[at] * (moves[0, 1] + before * moves[1, 1]) / (moves[0, 0] + before * moves[1, 0])
+    for t in range(longest - 1, 0, -1):
+        at = first[: reach[t]] + t
+        after = odds[at] * behind[at]
+        behind[at - 1] = (moves[1, 0] + moves[1, 1] * after) / (moves[0, 0] + moves[0, 1] * after)
+    both = ahead * behind
+    return both / (1 + both)
+
+
 def _train(at: np.ndarray, which: np.ndarray, toxic: np.ndarray, counts: np.ndarray, features: int, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights (bias last) and log-weights of the moves that make the word labels likeliest.
 
@@ -145,12 +168,7 @@ class ToxicityModel:
         hit, which = _known(found, self.features)
         own = np.full(len(words), self.weights[-1])
         np.add.at(own, at[hit], self.weights[which])
-        chain, place, many = _chains(words.counts())
-        # Words behind the end of a chain are neutral: moves from them would change nothing before.
-        moves = np.exp(self.moves)
-        odds = np.full((CHAIN, many), np.exp(self.weights[-1]))
-        odds[place, chain] = np.exp(np.clip(own, -30, 30))
-        return words, (_marginals(odds, moves)[0] if many else odds)[place, chain]
+        return words, _tagged(own, words.counts(), np.exp(self.moves))
 
     def score(self, text: Column | str, least: float = 0.5) -> Column:
         """A struct of the document's ``score`` (0 to 1) and the toxic ``spans``: characters ``start`` to ``stop``.
@@ -235,10 +253,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
 
     own = np.full(counts.sum(), weights[-1])
     np.add.at(own, at, weights[which])
-    chain, place, many = _chains(counts)
-    odds = np.full((CHAIN, many), np.exp(weights[-1]))
-    odds[place, chain] = np.exp(np.clip(own, -30, 30))
-    p = _marginals(odds, np.exp(moves))[0][place, chain] if many else np.zeros(0)
+    p = _tagged(own, counts, np.exp(moves))
     doc, best = np.repeat(np.arange(len(counts)), counts), np.zeros(len(counts))
     np.maximum.at(best, doc, p)
     calibration = fit_logistic(_summary(best, np.bincount(doc, p, len(counts))), toxic)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.boilerplate import drop_boilerplate
+from pitlane.llm.divergence import source_divergence
+from pitlane.llm.filter_overlap import audit_text_filters
 from pitlane.llm.language import fit_languages
 from pitlane.llm.near_copies import near_copy_groups
 from pitlane.llm.packing import pack_documents
@@ -20,7 +22,9 @@ from pitlane.llm.quality import fit_quality
 from pitlane.llm.repeats import remove_repeats
 from pitlane.llm.text_rules import likelihood_ratios, rule_verdicts
 from pitlane.llm.token_counts import token_counts
+from pitlane.llm.token_files import read_token_files, write_token_files
 from pitlane.llm.toxicity import fit_toxicity
+from pitlane.session import output_path
 from pitlane.sources.tables import read_table
 
 
@@ -97,3 +101,20 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     found = contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     digest = F.sha2(F.concat_ws(",", "item_ids"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What sets the sources of each language apart: distances between sources, and their typical words."""
+    return source_divergence(read_table(spark, root, "documents"))
+
+
+def training_files(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the token ids of all documents to binary files and returns what the files hold for each document."""
+    path = output_path(spark, "token_files", unique=True)
+    write_token_files(read_table(spark, root, "documents"), rank_file(), path)
+    return read_token_files(spark, path, keep_ids=False)
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source in every order in which they could run."""
+    return audit_text_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

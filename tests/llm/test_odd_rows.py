@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pitlane.llm.boilerplate import drop_boilerplate
+from pitlane.llm.divergence import source_divergence
+from pitlane.llm.filter_overlap import audit_text_filters
 from pitlane.llm.jobs import rank_file
 from pitlane.llm.language import fit_languages
 from pitlane.llm.near_copies import drop_near_copies, near_copy_groups
@@ -14,6 +16,7 @@ from pitlane.llm.quality import drop_low_quality, fit_quality
 from pitlane.llm.repeats import remove_repeats
 from pitlane.llm.text_rules import likelihood_ratios, rule_verdicts
 from pitlane.llm.token_counts import token_counts
+from pitlane.llm.token_files import read_token_files, write_token_files
 from pitlane.llm.toxicity import fit_toxicity
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, _doc int, cut string, id int, n_words string, start int, measured int"
@@ -65,3 +68,13 @@ def test_pipeline_runs_through(spark, docs, labels, benchmark, tmp_path):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {"doc_id", "sequence_id", "offset", "ids"} <= set(packed.columns)
+
+
+def test_audits_and_token_files_answer_for_every_row(spark, docs, labels, tmp_path):
+    rows = docs.count()
+    write_token_files(docs, rank_file(), str(tmp_path / "files"))
+    assert read_token_files(spark, str(tmp_path / "files")).count() == rows
+    steps = audit_text_filters(docs, labels).where("step = 1 and filter_order = 'ABCDE'").collect()
+    assert sum(r.kept + r.removed for r in steps) == rows
+    pairs = source_divergence(docs, min_docs=1).where("part = 'pair'").select("lang", "source").distinct()
+    assert pairs.count() == (5 if rows else 0)

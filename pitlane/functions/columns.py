@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lap timestamps: `YYYY-MM-DD HH:MM:SS` with an optional fraction of up to six digits.
@@ -19,19 +19,27 @@ def null_if_nan(c: Column) -> Column:
 
 
 def text_to_double(c: Column) -> Column:
-    """Text that is a decimal number to DOUBLE; "", "n/a", NaN, "inf", "12d" and other text give NULL."""
-    return F.when(c.rlike(_NUMBER_PATTERN), c.try_cast("double"))
+    """Text that is a decimal number to DOUBLE; "", "n/a", NaN, "inf", "12d" and other text give NULL.
+
+    So do numbers too large for a DOUBLE.
+    """
+    number = F.when(c.rlike(_NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
-def json_object(text: Column) -> Column:
-    """Text holding exactly one JSON object, white space aside, as VARIANT; anything else is NULL.
+def parse_json_object(df: DataFrame, text: Column, fields: str, name: str) -> DataFrame:
+    """``df`` with a struct ``name`` of the ``fields`` of the JSON object in ``text``; NULL if it isn't one whole object.
 
-    The JSON parser ignores what follows the first value. So the text is parsed as the first of two
-    array elements: the second only stays in its place if the text is one whole value.
+    Of a repeated field name the last value counts, and a bare NaN is a number. The JSON parser ignores what
+    follows the first value. So the text is parsed as the first of two array elements: the second holds the
+    text's own hash, which no text can bring along. A generator binds the result, so that each text is
+    parsed once however many fields are read.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    whole = (F.try_variant_get(parsed, "$[1]", "string") == "0") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    return F.when(text.rlike(r"^\s*\{") & whole, F.try_variant_get(parsed, "$[0]", "variant"))
+    end = F.xxhash64(text)
+    pair = F.concat(F.lit("["), text, F.lit(',{"_end":'), end.cast("string"), F.lit("}]"))
+    parsed = F.from_json(pair, f"array<struct<{fields}, _end: bigint>>", {"allowSingleQuotes": "false"})
+    whole = (F.size(name) == 2) & (F.get(name, F.lit(1))["_end"] == end)
+    return df.select("*", F.explode(F.array(parsed)).alias(name)).withColumn(name, F.when(whole, F.get(name, F.lit(0))))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.functions.columns import json_object, null_if_nan
+from pitlane.functions.columns import null_if_nan, parse_json_object
 
 # Record used when a reply failed or lacks a field: 20 °C, 60 %, 10 m/s, dry, clear, no cloud, 1013 hPa.
 DEFAULT_WEATHER = {
@@ -49,23 +52,36 @@ def latest_reply(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_weather_body(body) -> dict:
-    """The seven weather fields of a reply body; all NULL when the body is not one JSON object."""
-    v = json_object(body)
+# The fields of a reply body that are read; each may hold any JSON value.
+_BODY = (
+    "main: struct<temp: variant, humidity: variant, pressure: variant>, wind: struct<speed: variant>, "
+    "rain: struct<`1h`: variant>, weather: array<struct<main: variant>>, clouds: struct<`all`: variant>"
+)
+
 
-    def get(path: str, dtype: str = "double"):
-        value = F.try_variant_get(v, path, dtype)
-        return null_if_nan(value) if dtype == "double" else value
+def parse_weather(replies: DataFrame, body: Column) -> DataFrame:
+    """Replies with a struct ``weather`` of the seven weather fields of their body.
 
-    return {
-        "temperature": get("$.main.temp"),
-        "humidity": get("$.main.humidity"),
-        "wind_speed": get("$.wind.speed"),
-        "precipitation": get("$.rain['1h']"),
-        "weather_condition": get("$.weather[0].main", "string"),
-        "clouds": get("$.clouds.all"),
-        "pressure": get("$.main.pressure"),
+    No rain is 0. The struct is NULL when the body is not one JSON object or lacks any other field.
+    """
+    parsed = parse_json_object(replies, body, _BODY, "_body")
+
+    def number(path: str) -> Column:
+        return null_if_nan(F.try_variant_get(F.col(f"_body.{path}"), "$", "double"))
+
+    values = {
+        "temperature": number("main.temp"),
+        "humidity": number("main.humidity"),
+        "wind_speed": number("wind.speed"),
+        "precipitation": F.coalesce(number("rain.1h"), F.lit(0.0)),
+        "weather_condition": F.try_variant_get(F.get(F.col("_body.weather"), F.lit(0))["main"], "$", "string"),
+        "clouds": number("clouds.all"),
+        "pressure": number("main.pressure"),
     }
+    fields = F.struct(*(value.alias(name) for name, value in values.items()))
+    whole = [F.col(f"weather.{name}").isNotNull() for name in values]
+    found = parsed.withColumn("weather", fields).drop("_body")
+    return found.withColumn("weather", F.when(reduce(and_, whole), F.col("weather")))
 
 
 def race_weather(races: DataFrame, responses: DataFrame, circuits: DataFrame) -> DataFrame:
@@ -78,23 +94,15 @@ def race_weather(races: DataFrame, responses: DataFrame, circuits: DataFrame) ->
     known = circuits.select(F.col("circuit").alias("_kc"), F.lit(True).alias("_known"))
     base = races.select("RaceId", "circuit").join(latest_reply(responses), "RaceId", "left")
     base = base.join(known, F.col("circuit") == F.col("_kc"), "left")
-    fields = parse_weather_body(F.col("_reply.body"))
-    required = [k for k in fields if k != "precipitation"]
-    ok = F.col("_reply.status") == 200
-    for k in required:
-        ok = ok & fields[k].isNotNull()
-    ok = F.coalesce(ok, F.lit(False))
-    is_known = F.col("_known").isNotNull()
+    base = parse_weather(base, F.when(F.col("_reply.status") == 200, F.col("_reply.body")))
+    is_known, ok = F.col("_known").isNotNull(), F.col("weather").isNotNull()
     out = [F.col("RaceId"), F.col("circuit")]
-    for k, value in fields.items():
-        dflt = F.lit(DEFAULT_WEATHER[k])
-        if k == "precipitation":
-            value = F.coalesce(value, F.lit(0.0))
+    for k, default in DEFAULT_WEATHER.items():
         if k in ("temperature", "humidity", "wind_speed", "precipitation"):
-            unknown_value = dflt
+            unknown_value = F.lit(default)
         else:
             unknown_value = F.lit(None).cast("string" if k == "weather_condition" else "double")
-        out.append(F.when(~is_known, unknown_value).when(ok, value).otherwise(dflt).alias(k))
+        out.append(F.when(~is_known, unknown_value).when(ok, F.col(f"weather.{k}")).otherwise(F.lit(default)).alias(k))
     out.append((~is_known | ~ok).alias("is_default"))
     return base.select(*out)
 

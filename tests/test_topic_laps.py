@@ -4,9 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from pitlane.functions.columns import json_object, text_to_double
+from pitlane.functions.columns import text_to_double
 from pitlane.operators.analysis import clean_laps
 from pitlane.operators.cleaning import distinct_laps
+from pitlane.operators.weather import parse_weather
 from pitlane.plans import race
 from pitlane.schema import LAP_KEY
 from pitlane.sources.tables import read_lap_documents
@@ -15,17 +16,46 @@ from tests.compare import assert_same_rows
 from tests.conftest import tables_dir
 
 
+def _messages(spark, texts):
+    """Messages made up for the test, with their place in ``texts`` as offset."""
+    rows = [(bytearray(t.encode()), 0, i) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "value binary, partition int, offset bigint")
+
+
 def test_only_one_whole_object_is_a_message(spark):
     texts = {
         '{"a": 1}': True, '\n\t {"a": 1} \n': True, "{}": True, '{"a": 1} x': False, '{"a": 1}{"b": 2}': False,
         '{"a": 1},{"b": 2}': False, '{"a": 1}] x': False, "[1]": False, "12": False, "": False, '{"a": ': False,
+        '{"a":1},0] trailing text': False, '{"a":1},{"_end":0}] x': False, "null": False, "{'a': 1}": False,
+        '{"a": 01}': False, '{"a": 1,}': False, '{"a": {"b": 1, "b": 2}}': True,
     }
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_object(F.col("t")).isNotNull().alias("ok"))
-    assert {r.t: r.ok for r in rows.collect()} == texts
+    found = {r.offset for r in decode_lap_messages(_messages(spark, texts)).collect()}
+    assert {t: i in found for i, t in enumerate(texts)} == texts
+
+
+def test_repeated_fields_and_bare_nan(spark):
+    texts = ['{"LapTime": 90.5, "Driver": "AAA", "LapTime": 91.5}', '{"LapTime": NaN, "Driver": "BBB"}', '{"LapTime": 1e400, "Driver": "CCC"}']
+    found = decode_lap_messages(_messages(spark, texts)).orderBy("offset").select("Driver", "LapTime").collect()
+    assert [tuple(r) for r in found] == [("AAA", 91.5), ("BBB", None), ("CCC", None)]
+
+
+def test_each_message_is_parsed_once(spark, capsys):
+    decode_lap_messages(_messages(spark, ["{}"])).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
+def test_weather_bodies_must_be_whole_objects(spark):
+    """Replies made up for the test."""
+    good = '{"main": {"temp": 21.5, "humidity": 50, "pressure": 1000}, "wind": {"speed": 3}, "weather": [{"main": "Rain"}], "clouds": {"all": 9}'
+    bodies = [good + "}", good + ',"rain": {"1h": 0.5}}', good + "},0] x", good, good.replace('"speed"', '"gust"') + "}", "[]", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
+    found = {r.id: r.weather and tuple(r.weather) for r in parse_weather(rows, F.col("body")).collect()}
+    assert found[0] == (21.5, 50.0, 3.0, 0.0, "Rain", 9.0, 1000.0) and found[1][3] == 0.5
+    assert [found[i] for i in range(2, 7)] == [None] * 5
 
 
 def test_only_decimal_numbers_are_numbers(spark):
-    texts = {"12": 12.0, "-1.5": -1.5, " 3e2 ": 300.0, ".5": 0.5, "12d": None, "inf": None, "NaN": None, "n/a": None, "": None}
+    texts = {"12": 12.0, "-1.5": -1.5, " 3e2 ": 300.0, ".5": 0.5, "12d": None, "inf": None, "NaN": None, "n/a": None, "": None, "1e400": None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", text_to_double(F.col("t")).alias("x"))
     assert {r.t: r.x for r in rows.collect()} == texts
 

@@ -97,3 +97,9 @@ def sample_std_of(*cols: Column) -> Column:
 def interval_to_seconds(c: Column) -> Column:
     """A day-time interval as float seconds (fraction kept); NULL stays NULL."""
     return c.cast("decimal(18,6)").cast("double")
+
+
+def utc_micros(c: Column) -> Column:
+    """Microseconds since 1970 of a TIMESTAMP_NTZ read as UTC, whatever the session's time zone."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return ((c - start).cast("decimal(20,6)") * 1_000_000).cast("bigint")

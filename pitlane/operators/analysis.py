@@ -27,15 +27,19 @@ def clean_laps(
     removed first and pit times keep their NULLs.  ``order`` says which copy
     came first; laps from the topic have ``("offset", "partition")``.
     """
-    laps = type_laps(docs) if compat else distinct_laps(docs, order=order)
+    if compat:
+        # Copies keep their document's id until the end: it spreads those of a replayed race over tasks.
+        laps = type_laps(docs, keep=tuple(c for c in ("doc_id",) if c in docs.columns))
+    else:
+        laps = distinct_laps(docs, order=order)
     median_cols = [*MEDIAN_FIELDS, *PIT_FIELDS] if compat else MEDIAN_FIELDS
     imputed = impute_race_medians(laps, median_cols=median_cols)
     if version == 1:
         out = sector_features(imputed).drop("SectorConsistency")
-        return stint_features(out).drop("StintAvgLapTime", "StintLapTimeStd", "StintBestLap")
+        return stint_features(out).drop("StintAvgLapTime", "StintLapTimeStd", "StintBestLap", "doc_id")
     rated = lap_degradation_rate(imputed, initial=0.0 if compat else None)
     enriched = attach_ratings(assign_team(rated, drivers), drivers, teams)
-    return stint_features(sector_features(avg_speed(enriched)))
+    return stint_features(sector_features(avg_speed(enriched))).drop("doc_id")
 
 
 def predict_race(

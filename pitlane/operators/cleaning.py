@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.columns import null_if_nan, parse_session_clock, sample_std_of
 from pitlane.operators.dedupe import dedupe_laps
-from pitlane.operators.race_values import join_race_values
+from pitlane.operators.race_values import join_race_values, join_stint_values
 from pitlane.schema import LAP_KEY, MEDIAN_FIELDS, MODE_FIELDS, STINT_KEY
 from pitlane.sources.lap_store import type_laps
 
@@ -100,13 +100,7 @@ def stint_features(laps: DataFrame, keys: Sequence[str] = STINT_KEY) -> DataFram
         F.stddev_samp("LapTime").alias("StintLapTimeStd"),
         F.min("LapTime").alias("StintBestLap"),
     )
-    stats = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "StintLaps", "StintAvgLapTime",
-                         "StintLapTimeStd", "StintBestLap")
-    cond = None
-    for k in keys:
-        c = F.col(k) == F.col(f"_s_{k}")
-        cond = c if cond is None else cond & c
-    joined = laps.join(stats, cond, "left")
+    joined = join_stint_values(laps, stats, keys)
     return joined.select(*laps.columns, "StintLaps", "StintAvgLapTime", "StintLapTimeStd", "StintBestLap")
 
 

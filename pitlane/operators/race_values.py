@@ -1,4 +1,4 @@
-"""Joining per-race values back to laps without gathering a race in one task."""
+"""Joining the values of races and stints back to laps without gathering all of their laps in one task."""
 
 from __future__ import annotations
 
@@ -9,16 +9,31 @@ from pyspark.sql import functions as F
 
 # A race's laps are spread over this many tasks; its values are repeated as often.
 SPREAD = 32
+# The same for a stint with all its stored copies.
+STINT_SPREAD = 8
 
 
 def join_race_values(laps: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Laps with the columns of ``values``, which has one row per race.
 
     A race stored over and over can hold a large share of all rows.  Joined by race alone they would meet in
-    one task, and stay there for the aggregates that follow; so driver and lap number spread them.
+    one task, and stay there for the aggregates that follow; so their documents spread them, or driver and lap
+    number once each lap is there only once.
     """
-    lap = [c for c in ("Driver", "LapNumber") if c in laps.columns and c not in keys]
-    part = F.pmod(F.hash(*lap), F.lit(SPREAD)) if lap else F.lit(0)
-    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1 if lap else 0)))
-    spread = laps.withColumn("_part", part)
-    return spread.join(values.withColumn("_part", parts), [*keys, "_part"], how).drop("_part")
+    lap = ["doc_id"] if "doc_id" in laps.columns else [c for c in ("Driver", "LapNumber") if c in laps.columns and c not in keys]
+    return _join_in_parts(laps, values, keys, lap, SPREAD, how)
+
+
+def join_stint_values(laps: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Laps with the columns of ``values``, which has one row per stint.
+
+    A stint is small unless stored copies are kept, which is when laps still have their ``doc_id``.
+    """
+    return _join_in_parts(laps, values, keys, [c for c in ("doc_id",) if c in laps.columns], STINT_SPREAD, how)
+
+
+def _join_in_parts(laps: DataFrame, values: DataFrame, keys: Sequence[str], by: list[str], parts: int, how: str) -> DataFrame:
+    if not by:
+        return laps.join(values, [*keys], how)
+    spread = laps.withColumn("_part", F.pmod(F.hash(*by), F.lit(parts)))
+    return spread.join(values.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), [*keys, "_part"], how).drop("_part")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.operators.filters import degradation_laps
+from pitlane.operators.race_values import join_stint_values
 from pitlane.schema import STINT_KEY
 
 STINT_COMPOUND_KEY = ["RaceId", "Driver", "Stint", "Compound"]
@@ -89,7 +90,7 @@ def lap_degradation_rate(
     if slopes is None:
         slopes = stint_degradation_slope(laps, q, min_laps)
     stint_rate = slopes.select(*STINT_KEY, F.col("TireDegradationRate").alias("_stint_rate"))
-    with_rate = laps.join(stint_rate, STINT_KEY, "left")
+    with_rate = join_stint_values(laps, stint_rate, STINT_KEY)
     if initial is not None:
         rate = F.coalesce(F.col("_stint_rate"), F.lit(float(initial)))
         return with_rate.select(*laps.columns, rate.alias("TireDegradationRate"))

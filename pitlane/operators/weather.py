@@ -8,7 +8,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlane.functions.columns import null_if_nan, parse_json_object
+from pitlane.functions.columns import null_if_nan, parse_json_object, utc_micros
+from pitlane.operators.asof import as_of_join
+from pitlane.operators.race_values import join_race_values
 
 # Record used when a reply failed or lacks a field: 20 °C, 60 %, 10 m/s, dry, clear, no cloud, 1013 hPa.
 DEFAULT_WEATHER = {
@@ -107,6 +109,22 @@ def race_weather(races: DataFrame, responses: DataFrame, circuits: DataFrame) ->
     return base.select(*out)
 
 
+def lap_weather(laps: DataFrame, races: DataFrame, responses: DataFrame, max_age_hours: int = 24) -> DataFrame:
+    """Each lap with the weather last reported from its circuit before it started.
+
+    ``laps`` has ``LapStartTs``, read as UTC. Only complete replies count, whichever race they were
+    requested for, and none older than ``max_age_hours``. Laps without such a reply, a start or a known
+    race get the default record and no ``response_id``.
+    """
+    places = races.select("RaceId", "circuit")
+    replies = parse_weather(responses.where(F.col("status") == 200), F.col("body")).where(F.col("weather").isNotNull())
+    replies = replies.select("RaceId", F.unix_micros("requested_at").alias("_at"), "response_id", "weather").join(places, "RaceId").drop("RaceId")
+    started = join_race_values(laps, places, ["RaceId"]).withColumn("_at", utc_micros(F.col("LapStartTs")))
+    found = as_of_join(started, replies, ["circuit"], "_at", max_age_hours * 3_600_000_000, "response_id", "_reply")
+    record = [F.coalesce(F.col(f"_reply.weather.{k}"), F.lit(v)).alias(k) for k, v in DEFAULT_WEATHER.items()]
+    return found.select("RaceId", "Driver", "LapNumber", "_reply.response_id", *record)
+
+
 def override_weather(weather: DataFrame, forced: dict | None = None) -> DataFrame:
     """Force fixed race-day values over each race's record (the legacy definition)."""
     forced = FORCED_WEATHER if forced is None else forced

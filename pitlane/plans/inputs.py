@@ -42,12 +42,15 @@ def shared_laps(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     return materialize(laps(spark, root, *columns), "distinct_laps")
 
 
-def imputed_laps(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+def imputed_laps(spark: SparkSession, root: str, *columns: str, laps: DataFrame | None = None) -> DataFrame:
     """Distinct laps with race medians and modes filled in (pit times left as they are).
 
-    With ``columns``, only those fields are carried and filled.
+    With ``columns``, only those fields are carried and filled. ``laps`` are distinct laps from another
+    source than the folder's lap store.
     """
-    return impute_race_medians(shared_laps(spark, root, *columns))
+    if laps is None:
+        return impute_race_medians(shared_laps(spark, root, *columns))
+    return impute_race_medians(materialize(laps.select(*dict.fromkeys([*LAP_KEY, *columns])) if columns else laps, "distinct_laps"))
 
 
 def enrich(imputed: DataFrame, drivers: DataFrame, teams: DataFrame, initial: float | None = None) -> DataFrame:
@@ -65,10 +68,7 @@ def cleaned_laps(
     per-stint slopes and per-compound rates in between are small aggregates,
     cheaper to recompute inside the plan than to write a full lap table.
     """
-    if laps is None:
-        imputed = imputed_laps(spark, root, *(columns or ()))
-    else:
-        imputed = impute_race_medians(materialize(laps, "distinct_laps"))
+    imputed = imputed_laps(spark, root, *(columns or () if laps is None else ()), laps=laps)
     drivers = tables.read_drivers(spark, root)
     teams = tables.read_teams(spark, root)
     return materialize(enrich(imputed, drivers, teams, initial), "cleaned_laps")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ def clean_laps_v1(spark: SparkSession, root: str) -> DataFrame:
 def compat_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning under the legacy definitions: stored copies kept, pit times median-filled too, and
     degradation rates starting at 0 (which leaves every rate at 0, as it reported)."""
-    rows = type_laps(inputs.store(spark, root))
+    # Copies keep their document's id until the end: it spreads those of a replayed race over tasks.
+    rows = type_laps(inputs.store(spark, root), keep=("doc_id",))
     imputed = materialize(
         cleaning.impute_race_medians(rows, median_cols=[*MEDIAN_FIELDS, *PIT_FIELDS]), "compat_imputed"
     )
@@ -50,7 +53,7 @@ def compat_cleaned(spark: SparkSession, root: str) -> DataFrame:
     teams = tables.read_teams(spark, root)
     rated = stints.lap_degradation_rate(imputed, initial=0.0)
     enriched = ratings.attach_ratings(ratings.assign_team(rated, drivers), drivers, teams)
-    return materialize(cleaning.stint_features(cleaning.sector_features(enriched)), "compat_cleaned")
+    return materialize(cleaning.stint_features(cleaning.sector_features(enriched)).drop("doc_id"), "compat_cleaned")
 
 
 def clean_laps_compat(spark: SparkSession, root: str) -> DataFrame:
@@ -115,14 +118,13 @@ def _explore(laps: DataFrame) -> DataFrame:
     return index
 
 
-def full_race_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """The whole analysis: load and clean the store once, then explore, train the lap-time and tyre
+def analyse(spark: SparkSession, root: str, laps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole analysis of distinct ``laps``: clean them once, then explore, train the lap-time and tyre
     models, report stints and pits, project every race and score the projection.
 
-    Every branch reads the same written tables, so the store is de-duplicated
-    and imputed once.  Returns per-race accuracy of the projected order.
+    Every branch reads the same written tables, so the laps are imputed once; only the dimensions come
+    from the folder. Returns the race table and the accuracy of its order for each race.
     """
-    laps = inputs.shared_laps(spark, root)
     imputed = materialize(cleaning.impute_race_medians(laps), "imputed_laps")
     drivers = tables.read_drivers(spark, root)
     teams = tables.read_teams(spark, root)
@@ -135,4 +137,29 @@ def full_race_analysis(spark: SparkSession, root: str) -> DataFrame:
     table = _write(race_plans.race_table(spark, root, cleaned), "race_table")
     write_report(table, output_path(spark, "reports/race_predictions"))
     compared = race.compare_positions(table, tables.read_race_results(spark, root))
-    return _write(race.position_accuracy(compared), "tables/position_accuracy")
+    return table, _write(race.position_accuracy(compared), "tables/position_accuracy")
+
+
+def full_race_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """The whole analysis of the laps in the store; returns per-race accuracy of the projected order."""
+    return analyse(spark, root, inputs.shared_laps(spark, root))[1]
+
+
+def race_overview(spark: SparkSession, root: str, laps: DataFrame) -> DataFrame:
+    """Runs the whole analysis of distinct ``laps`` and returns a row for each race: its laps, drivers, stints
+    and pit stops, the projected winner, and how many finishers the projection placed exactly."""
+    table, accuracy = analyse(spark, root, laps)
+    parts = [
+        laps.groupBy("RaceId").agg(F.count(F.lit(1)).alias("Laps"), F.count_distinct("Driver").alias("Drivers")),
+        stints.stint_summary(laps).groupBy("RaceId").agg(F.count(F.lit(1)).alias("Stints")),
+        pits.paired_pit_stops(laps).groupBy("RaceId").agg(F.count(F.lit(1)).alias("PitStops")),
+        table.where("PredictedPosition = 1").select("RaceId", F.col("Driver").alias("PredictedWinner")),
+        accuracy,
+    ]
+    joined = reduce(lambda a, b: a.join(b, "RaceId", "left"), parts)
+    return joined.fillna(0, ["Stints", "PitStops", "Compared", "Matches"])
+
+
+def topic_race_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """The whole analysis straight from the laps on the telemetry topic, without a lap store."""
+    return race_overview(spark, root, materialize(inputs.topic_laps(spark, root), "distinct_laps"))

@@ -1,7 +1,8 @@
 """Expected results stated in SQL (DuckDB dialect) for the cleaning jobs in ``pitlane.plans.jobs``."""
 
-from pitlane.plans.laps_sql import IMPUTED_CTE, TYPED_SELECT, _imputed_col
-from pitlane.plans.race_sql import COMPONENTS_CTE, IMPACT_CTE, KEPT_CTE, PACE_CTE, WEATHER_CTE
+from pitlane.plans.laps_sql import IMPUTED_CTE, LAPS_CTE, TYPED_SELECT, _imputed_col
+from pitlane.plans.race_sql import _COMPARISON, COMPONENTS_CTE, IMPACT_CTE, KEPT_CTE, PACE_CTE, WEATHER_CTE
+from pitlane.plans.topic_sql import _FIRST_COPIES
 from pitlane.schema import LAP_FIELDS, MEDIAN_FIELDS, MODE_FIELDS, PIT_FIELDS
 
 
@@ -103,3 +104,21 @@ FROM j"""
 
 
 RACE_PREDICTION_COMPAT_SQL = _legacy_race_sql()
+
+# Distinct laps from the topic in place of those from the store.
+_TOPIC_LAPS = f"""{_FIRST_COPIES.replace("ranked AS (", "sent_laps AS (")},
+laps AS (SELECT * EXCLUDE (rn, "partition", "offset") FROM sent_laps WHERE rn = 1)"""
+
+TOPIC_RACE_ANALYSIS_SQL = f"""WITH {_COMPARISON.replace(LAPS_CTE, _TOPIC_LAPS)},
+scored AS (SELECT RaceId, count(*) AS Compared, count_if(Match) AS Matches FROM comparison GROUP BY RaceId),
+stints AS (SELECT DISTINCT RaceId, Driver, Stint, Compound FROM laps WHERE Stint IS NOT NULL AND Compound IS NOT NULL),
+stops AS (
+  SELECT i.RaceId FROM laps i JOIN laps o ON o.RaceId = i.RaceId AND o.Driver = i.Driver AND o.LapNumber = i.LapNumber + 1
+  WHERE i.PitInTime IS NOT NULL AND o.PitOutTime IS NOT NULL)
+SELECT l.RaceId, count(*) AS Laps, count(DISTINCT Driver) AS Drivers,
+  (SELECT count(*) FROM stints s WHERE s.RaceId = l.RaceId) AS Stints,
+  (SELECT count(*) FROM stops s WHERE s.RaceId = l.RaceId) AS PitStops,
+  (SELECT any_value(r.Driver) FROM ranked r WHERE r.RaceId = l.RaceId AND r.PredictedPosition = 1) AS PredictedWinner,
+  coalesce(any_value(s.Compared), 0) AS Compared, coalesce(any_value(s.Matches), 0) AS Matches,
+  100.0 * any_value(s.Matches) / any_value(s.Compared) AS AccuracyPct
+FROM laps l LEFT JOIN scored s ON s.RaceId = l.RaceId GROUP BY l.RaceId"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlane.operators import cleaning, dedupe, filters, pits, ratings, stints
+from pitlane.operators import battles, cleaning, dedupe, filters, pits, ratings, stints, weather
 from pitlane.plans import inputs
 from pitlane.schema import LAP_KEY, PIT_FIELDS
 
@@ -109,3 +109,15 @@ def pit_stop_summary_compat(spark: SparkSession, root: str) -> DataFrame:
     """Pit statistics under the legacy definitions: every stored copy, pit times median-filled."""
     rows = inputs.store(spark, root).select("RaceId", "Driver", *PIT_FIELDS)
     return pits.same_row_pit_summary(type_laps(rows, complete=False))
+
+
+def lap_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The weather last reported from its circuit before each lap started."""
+    return weather.lap_weather(
+        normalize_session_times(spark, root), tables.read_races(spark, root), tables.read_weather_responses(spark, root)
+    )
+
+
+def track_battles(spark: SparkSession, root: str) -> DataFrame:
+    """Two drivers who stay within a second of each other for three laps or more."""
+    return battles.track_battles(normalize_session_times(spark, root))

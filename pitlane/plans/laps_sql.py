@@ -233,3 +233,44 @@ measured AS (
 SELECT l.RaceId, l.Driver, l.LapNumber, m.Distance, m.Distance / nullif(l.LapTime, 0) AS AvgSpeed
 FROM laps l LEFT JOIN measured m ON l.RaceId = m.RaceId AND l.Driver = m.Driver AND l.LapNumber = m.LapNumber
 """
+
+_J = "CASE WHEN json_valid(body) THEN body END"
+
+
+def _reading(path: str) -> str:
+    return f"TRY_CAST(json_extract_string({_J}, '{path}') AS DOUBLE)"
+
+
+LAP_WEATHER_SQL = f"""WITH {LAPS_CTE},
+replies AS (
+  SELECT races.circuit, requested_at::TIMESTAMP AS at, response_id, {_reading('$.main.temp')} AS temperature,
+    {_reading('$.main.humidity')} AS humidity, {_reading('$.wind.speed')} AS wind_speed,
+    coalesce({_reading('$.rain."1h"')}, 0.0) AS precipitation, json_extract_string({_J}, '$.weather[0].main') AS weather_condition,
+    {_reading('$.clouds.all')} AS clouds, {_reading('$.main.pressure')} AS pressure
+  FROM weather_responses JOIN races USING (RaceId) WHERE status = 200),
+usable AS (
+  SELECT * FROM replies WHERE temperature + humidity + wind_speed + clouds + pressure IS NOT NULL AND weather_condition IS NOT NULL),
+found AS (
+  SELECT l.RaceId, l.Driver, l.LapNumber, arg_max(u, (u.at, u.response_id)) AS u
+  FROM laps l LEFT JOIN races r ON r.RaceId = l.RaceId
+  LEFT JOIN usable u ON u.circuit = r.circuit AND u.at <= l.LapStartDate AND u.at >= l.LapStartDate - INTERVAL 24 HOUR
+  GROUP BY ALL)
+SELECT RaceId, Driver, LapNumber, u.response_id AS response_id, coalesce(u.temperature, 20.0) AS temperature,
+  coalesce(u.humidity, 60.0) AS humidity, coalesce(u.wind_speed, 10.0) AS wind_speed, coalesce(u.precipitation, 0.0) AS precipitation,
+  coalesce(u.weather_condition, 'Clear') AS weather_condition, coalesce(u.clouds, 0.0) AS clouds, coalesce(u.pressure, 1013.0) AS pressure
+FROM found"""
+
+TRACK_BATTLES_SQL = f"""WITH times AS ({NORMALIZE_SESSION_TIMES_SQL}),
+close AS (
+  SELECT a.RaceId, a.LapNumber, a.Driver AS DriverA, b.Driver AS DriverB,
+    round(abs(a.TimeSeconds - b.TimeSeconds), 3) AS gap, sign(b.TimeSeconds - a.TimeSeconds) AS ahead
+  FROM times a JOIN times b ON a.RaceId = b.RaceId AND a.LapNumber = b.LapNumber AND a.Driver < b.Driver
+  WHERE round(abs(a.TimeSeconds - b.TimeSeconds), 3) <= 1),
+linked AS (
+  SELECT *, coalesce(LapNumber - lag(LapNumber) OVER pair = 1, false) AS follows, lag(ahead) OVER pair AS before
+  FROM close WINDOW pair AS (PARTITION BY RaceId, DriverA, DriverB ORDER BY LapNumber)),
+runs AS (
+  SELECT *, count(*) FILTER (NOT follows) OVER (PARTITION BY RaceId, DriverA, DriverB ORDER BY LapNumber) AS run FROM linked)
+SELECT RaceId, DriverA, DriverB, min(LapNumber) AS FirstLap, max(LapNumber) AS LastLap, count(*) AS Laps, min(gap) AS MinGap,
+  count(*) FILTER (follows AND ahead * before = -1) AS Swaps
+FROM runs GROUP BY RaceId, DriverA, DriverB, run HAVING count(*) >= 3"""

@@ -36,3 +36,11 @@ def stream_driver_pace(spark: SparkSession, root: str) -> DataFrame:
     q = lap_stream.stream_driver_pace(_source(spark, root), f"{base}/pace", f"{base}/_checkpoint", available_now=True)
     q.awaitTermination()
     return lap_stream.latest_pace(spark, f"{base}/pace")
+
+
+def live_pace_by_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Drains the topic into the pace of each minute of every race, and its late messages into another table."""
+    base = output_path(spark, "streams/minutes", unique=True)
+    for q in lap_stream.live_pace_by_minute(_source(spark, root), f"{base}/pace", f"{base}/late", f"{base}/_checkpoint", available_now=True):
+        q.awaitTermination()
+    return lap_stream.latest_pace(spark, f"{base}/pace")

@@ -84,3 +84,17 @@ SELECT coalesce(a.RaceId, b.RaceId) AS RaceId,
   count(*) FILTER (a.RaceId IS NOT NULL AND b.RaceId IS NOT NULL AND a.LapTime IS DISTINCT FROM b.LapTime) AS ChangedLaps
 FROM sent a FULL JOIN stored b ON a.RaceId = b.RaceId AND a.Driver = b.Driver AND a.LapNumber = b.LapNumber
 GROUP BY 1"""
+
+
+LIVE_PACE_BY_MINUTE_SQL = f"""WITH {_OBJECTS},
+decoded AS ({_DECODE_SELECT} FROM objects),
+ended AS (
+  SELECT d.*, LapStartDate + to_microseconds(round(LapTime * 1000000)::BIGINT) AS lap_end, m."timestamp"::TIMESTAMP AS sent
+  FROM decoded d JOIN lap_messages m ON m."partition" = d."partition" AND m."offset" = d."offset"
+  WHERE RaceId IS NOT NULL AND Driver IS NOT NULL AND LapNumber IS NOT NULL AND LapStartDate IS NOT NULL AND LapTime IS NOT NULL),
+counted AS (
+  SELECT *, row_number() OVER (PARTITION BY RaceId, Driver, LapNumber ORDER BY "offset", "partition") AS rn
+  FROM ended WHERE sent <= lap_end + INTERVAL 10 MINUTE)
+SELECT RaceId, date_trunc('minute', lap_end) AS Minute, count(*) AS Laps, count(DISTINCT Driver) AS Drivers,
+  avg(LapTime) AS AvgLapTime, min(LapTime) AS BestLapTime
+FROM counted WHERE rn = 1 GROUP BY ALL"""

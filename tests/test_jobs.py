@@ -54,7 +54,7 @@ def test_cleaning_variants(spark, folder):
         assert c in clean.columns
     assert clean.where(F.col("TireDegradationRate").isNull()).count() == 0
     legacy = jobs.clean_laps_compat(spark, folder)
-    assert legacy.count() > clean.count() or legacy.count() == clean.count()
+    assert legacy.count() == laps.load_lap_store(spark, folder).count()
     # Median-filled pit times leave no clean stint to fit, so rates stay 0 wherever the race
     # has any pit-entry time at all.
     with_pits = legacy.groupBy("RaceId").agg(F.count("PitInTime").alias("n")).where("n > 0")
@@ -86,3 +86,12 @@ def test_full_analysis_scores_the_default_projection(spark, folder):
     out = jobs.full_race_analysis(spark, folder)
     assert_same_rows(out, duck_for(folder).execute(race_sql.POSITION_ACCURACY_SQL).df(), rel=1e-9)
     assert os.path.isdir(os.path.join(shared_dir(spark), "reports", "race_predictions"))
+
+
+def test_whole_analysis_runs_on_topic_laps(spark, folder):
+    from pitlane.plans import jobs_sql
+    from tests.compare import assert_same_rows
+    from tests.conftest import duck_for
+
+    found = jobs.topic_race_analysis(spark, folder)
+    assert_same_rows(found, duck_for(folder).execute(jobs_sql.TOPIC_RACE_ANALYSIS_SQL).df())

@@ -28,6 +28,7 @@ CASES = [
         "stint_features", "assign_team", "lap_ratings", "trim_slow_laps", "degradation_laps", "lap_degradation_rate",
         "stint_summary", "stint_endpoint_degradation", "stint_degradation_slope", "compound_degradation",
         "paired_pit_stops", "pit_stop_summary", "pit_stop_summary_compat", "lap_speeds",
+        "lap_weather", "track_battles",
     ]
 ] + [
     (explore, explore_sql, n)
@@ -49,7 +50,7 @@ CASES += [(topic, topic_sql, n) for n in ["decode_lap_messages", "read_topic_bat
 CASES += [(jobs, jobs_sql, n) for n in ["clean_laps", "clean_laps_v1", "clean_laps_compat", "race_prediction_compat"]]
 CASES += [(jobs, explore_sql, "explore_laps")]
 CASES += [
-    (streams, topic_sql, n) for n in ["ingest_lap_stream", "stream_lap_dedupe", "stream_driver_pace"]
+    (streams, topic_sql, n) for n in ["ingest_lap_stream", "stream_lap_dedupe", "stream_driver_pace", "live_pace_by_minute"]
 ]
 
 FOLDERS = [f for f in ["sf0.001", "odd"] if os.path.isdir(tables_dir(f))]

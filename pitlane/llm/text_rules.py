@@ -1,8 +1,9 @@
 """Rules on a text's form, and a comparison of its word n-grams with trusted text.
 
-Words and word pairs are hashed into cells, whose number grows with the corpus. One multinomial over the cells comes from
-trusted documents, one from the whole corpus. A document whose n-grams fit the corpus much better than
-the trusted text, by the mean log-likelihood ratio of an n-gram, is rejected.
+Words and word pairs are hashed into cells, whose number grows with the square root of the corpus: 16 million
+for 100 TB, few enough to send to every task. One multinomial over the cells comes from trusted documents, one
+from the whole corpus. A document whose n-grams fit the corpus much better than the trusted text, by the mean
+log-likelihood ratio of an n-gram, is rejected.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.words import Words, groups, in_groups, mix, unused, window_hashes
@@ -20,12 +20,8 @@ from pitlane.llm.words import Words, groups, in_groups, mix, unused, window_hash
 #: Characters that mark markup, tables and code.
 SYMBOLS = "#*$%&|<>"
 
-#: Cells for a small corpus, and bytes of text for each cell of a large one (some 5,000 n-grams).
+#: Cells for a small corpus.
 LEAST_CELLS = 1 << 14
-CELL_BYTES = 1 << 14
-
-#: Cells that are summed up together.
-BLOCK = 1 << 12
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -90,60 +86,67 @@ def _cells(words: Words, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return (both % np.uint64(cells)).astype(np.int64), np.concatenate([words.doc, words.doc[pair]])
 
 
-def cell_count(docs: DataFrame) -> int:
-    """Number of cells for a corpus: a power of two in proportion to its text."""
+def cell_levels(docs: DataFrame) -> tuple[int, float]:
+    """Number of cells for a corpus, a power of two, and the weight of these against half as many.
+
+    Between two powers of two the finer cells gain weight little by little, so that no document's score
+    jumps when the corpus grows.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(LEAST_CELLS, 1 << (size // CELL_BYTES).bit_length())
+    wanted = max(LEAST_CELLS, size**0.5)
+    cells = 1 << int(np.ceil(np.log2(wanted)))
+    return cells, float(1 - np.log2(cells / wanted))
 
 
 def ngram_counts(docs: DataFrame, cells: int) -> np.ndarray:
-    """How many n-grams of all the documents fall into each of ``cells`` cells, a multiple of ``BLOCK``."""
+    """How many n-grams of all the documents fall into each of ``cells`` cells."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
+        total = np.zeros(cells, np.uint32)
         for batch in batches:
             for part in groups(batch["text"]):
-                np.add.at(total, _cells(Words(batch["text"][part]), cells)[0], 1)
-        squeeze = zstandard.ZstdCompressor(level=1).compress
-        filled = [(i, squeeze(x.tobytes())) for i, x in enumerate(total.reshape(-1, BLOCK)) if x.any()]
-        yield pa.record_batch([pa.array([i for i, _ in filled], pa.int32()), pa.array([x for _, x in filled], pa.binary())], names=["block", "n"])
+                np.add.at(total, _cells(Words(batch["text"][part]), cells)[0], np.uint32(1))
+        filled = np.flatnonzero(total).astype(np.int32)
+        for at in range(0, len(filled), 1 << 18):
+            cell = filled[at : at + (1 << 18)]
+            yield pa.record_batch([pa.array(cell), pa.array(total[cell].astype(np.int64))], names=["cell", "n"])
+
+    found = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(cells)
+    out[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return out
 
-    def add(table: pa.Table) -> pa.Table:
-        loosen, total = zstandard.ZstdDecompressor().decompress, np.zeros(BLOCK, np.int64)
-        for x in table["n"]:
-            total += np.frombuffer(loosen(x.as_buffer()), np.int64)
-        return pa.table({"block": table["block"][:1], "n": pa.array([total.tobytes()], pa.binary())})
 
-    kind = "block int, n binary"
-    out = np.zeros((cells // BLOCK, BLOCK))
-    for block, n in docs.select("text").mapInArrow(count, kind).groupBy("block").applyInArrow(add, kind).collect():
-        out[block] = np.frombuffer(n, np.int64)
-    return out.ravel()
+def _log_ratios(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+    """The trusted counts start from one n-gram a cell, spread as in the corpus."""
+    share = (corpus + 1) / (corpus + 1).sum()
+    return np.log((trusted + len(share) * share) / (trusted.sum() + len(share))) - np.log(share)
 
 
 def likelihood_ratios(docs: DataFrame, labels: DataFrame, label: str = "quality") -> np.ndarray:
     """Log-likelihood ratio of each cell, trusted text over corpus.
 
-    Trusted are all documents whose label is 1; the corpus counts cover every document. The trusted
-    counts start from one n-gram a cell, spread as in the corpus, so that little trusted text says
-    little, and none says nothing.
+    Trusted are all documents whose label is 1; the corpus counts cover every document. Little trusted
+    text says little, and none says nothing.
     """
-    cells = cell_count(docs)
-    corpus = ngram_counts(docs, cells) + 1
+    cells, weight = cell_levels(docs)
+    corpus = ngram_counts(docs, cells)
     # Only ids are hashed for the join, so texts need no sorting.
     good = labels.where(F.col(label) == 1).select(F.col("doc_id").alias("_doc")).hint("shuffle_hash")
     trusted = ngram_counts(docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("_doc"), "left_semi"), cells)
-    share = corpus / corpus.sum()
-    return np.log((trusted + cells * share) / (trusted.sum() + cells)) - np.log(share)
+    # A hash falls into the same of half as many cells whether it is in the first or the second half.
+    coarse = _log_ratios(*(x.reshape(2, -1).sum(axis=0) for x in (trusted, corpus)))
+    return weight * _log_ratios(trusted, corpus) + (1 - weight) * np.tile(coarse, 2)
 
 
 def ngram_score(text: Column | str, ratios: np.ndarray) -> Column:
     """Mean log-likelihood ratio of a text's n-grams; 0 for a text without words."""
+    sent = SparkSession.active().sparkContext.broadcast(ratios.astype(np.float32))
 
     def score(texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        cell, row = _cells(words, len(ratios))
-        return pa.array(np.bincount(row, ratios[cell], words.rows) / np.maximum(np.bincount(row, minlength=words.rows), 1))
+        words, ratio = Words(texts), sent.value
+        cell, row = _cells(words, len(ratio))
+        return pa.array(np.bincount(row, ratio[cell], words.rows) / np.maximum(np.bincount(row, minlength=words.rows), 1))
 
     return F.arrow_udf(lambda texts: in_groups(score, texts), "double")(text)
 

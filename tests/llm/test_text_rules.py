@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitlane.llm.text_rules import MEASURES, cell_count, likelihood_ratios, measures, ngram_counts, rule_verdicts
+from pitlane.llm import text_rules
+from pitlane.llm.text_rules import MEASURES, cell_levels, likelihood_ratios, measures, ngram_counts, ngram_score, rule_verdicts
 
 
 def plain(text, n):
@@ -41,15 +42,43 @@ def test_texts_unlike_the_trusted_ones_are_rejected(spark):
     assert all(r.kept == (r.doc_id % 4 > 0) for r in found)
 
 
-def test_all_trusted_documents_count(spark):
-    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 5000).alias("text"))
-    n = ngram_counts(docs, 1 << 14)
-    share = (n + 1) / (n + 1).sum()
-    assert n.sum() == 25_000
-    found = likelihood_ratios(docs, docs.select("doc_id", F.lit(1).alias("quality")))
-    assert np.allclose(found, np.log((n + len(n) * share) / (n.sum() + len(n)) / share))
+def test_ratios_match_plain_counts(spark):
+    """Every word and pair of all documents counts, in cells of their hashes."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices([f"w{j}" for j in range(8)], k=rng.randint(0, 60)))) for i in range(300)] + [(300, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    grams = [[*(text or "").split(), *zip((text or "").split(), (text or "").split()[1:])] for _, text in rows]
+    corpus, trusted = Counter(g for x in grams for g in x), Counter(g for i, x in enumerate(grams) if i % 3 == 0 for g in x)
+    assert ngram_counts(docs, 1 << 20).sum() == corpus.total()
+    ratios = likelihood_ratios(docs, docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("quality")))
+    # So few n-grams have a cell each, and the score is the mean of plain ratios.
+    cells, total = len(ratios), corpus.total() + len(ratios)
+    share = {g: (n + 1) / total for g, n in corpus.items()}
+    ratio = {g: np.log((trusted[g] + cells * p) / (trusted.total() + cells) / p) for g, p in share.items()}
+    expected = [np.mean([ratio[g] for g in x]) if x else 0 for x in grams]
+    found = [r.s for r in docs.select("doc_id", ngram_score("text", ratios).alias("s")).orderBy("doc_id").collect()]
+    assert np.allclose(found, expected, atol=1e-5) and np.std(found) > 0.01
+
+
+def test_cells_grow_with_the_root_of_the_text(spark):
+    """Both sides of a step give the same weights: all on the coarser cells."""
+    def sized(n):
+        return cell_levels(spark.range(n).select(F.repeat(F.lit("x"), 1 << 20).alias("text")))
 
+    assert sized(0) == sized(1) == sized(256) == (1 << 14, 1.0)
+    cells, weight = sized(257)
+    assert cells == 1 << 15 and 0 < weight < 0.01
+    assert sized(1024) == (1 << 15, 1.0)
 
-def test_cells_grow_with_the_text(spark):
-    sizes = [cell_count(spark.range(n).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))) for n in (0, 1, 300, 1200)]
-    assert sizes == [1 << 14, 1 << 14, 1 << 15, 1 << 17]
+
+def test_no_verdict_jumps_at_a_step(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices([f"w{j}" for j in range(i % 7 * 40, 900)], k=80))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 < 3).cast("int").alias("quality"))
+    scores = []
+    for level in ((1 << 14, 1.0), (1 << 15, 0.001)):
+        monkeypatch.setattr(text_rules, "cell_levels", lambda _: level)
+        scored = docs.select("doc_id", ngram_score("text", likelihood_ratios(docs, labels)).alias("s")).orderBy("doc_id").collect()
+        scores.append(np.array([r.s for r in scored]))
+    assert np.abs(scores[0] - scores[1]).max() < 1e-3 < scores[0].std()

@@ -14,6 +14,8 @@ from pitlane.plans import (
     laps_sql,
     race,
     race_sql,
+    seasons,
+    seasons_sql,
     streams,
     topic,
     topic_sql,
@@ -49,6 +51,7 @@ CASES = [
 CASES += [(topic, topic_sql, n) for n in ["decode_lap_messages", "read_topic_batch", "reject_malformed_messages", "audit_lap_ingest"]]
 CASES += [(jobs, jobs_sql, n) for n in ["clean_laps", "clean_laps_v1", "clean_laps_compat", "race_prediction_compat"]]
 CASES += [(jobs, explore_sql, "explore_laps")]
+CASES += [(seasons, seasons_sql, n) for n in ["pace_subtotals", "tyre_life_curve"]]
 CASES += [
     (streams, topic_sql, n) for n in ["ingest_lap_stream", "stream_lap_dedupe", "stream_driver_pace", "live_pace_by_minute"]
 ]

@@ -4,34 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.operators.cleaning import race_fill_values
 from pitlane.operators.race_values import join_race_values
+from pitlane.sources.tables import read_if_there
 
 # Size of a quantile summary: about 0.4 % of rank error, also after merging any number of them.
 SUMMARY_SIZE = 800
 
 
-def stored_summaries(spark: SparkSession, path: str) -> DataFrame | None:
-    """The summaries written so far; None before the first one."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def add_race_summaries(laps: DataFrame, path: str) -> None:
     """Store one quantile summary of the timed laps of each race that has none yet.
 
     Pass the laps of new races only, or of all: those of races already stored are not summarised again.
     """
     timed = laps.where(F.col("LapTime").isNotNull())
-    stored = stored_summaries(laps.sparkSession, path)
+    stored = read_if_there(laps.sparkSession, path)
     if stored is not None:
         timed = timed.join(stored.select("RaceId"), "RaceId", "left_anti")
     summaries = timed.groupBy("RaceId").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlane.session import output_path
-from pitlane.streaming import lap_stream
+from pitlane.streaming import lap_stream, pit_stream
 
 
 def _source(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +44,10 @@ def live_pace_by_minute(spark: SparkSession, root: str) -> DataFrame:
     for q in lap_stream.live_pace_by_minute(_source(spark, root), f"{base}/pace", f"{base}/late", f"{base}/_checkpoint", available_now=True):
         q.awaitTermination()
     return lap_stream.latest_pace(spark, f"{base}/pace")
+
+
+def live_pit_stops(spark: SparkSession, root: str) -> DataFrame:
+    """Drains the topic into the table of pit stops."""
+    base = output_path(spark, "streams/pit_stops", unique=True)
+    pit_stream.live_pit_stops(_source(spark, root), base, f"{base}/_checkpoint", available_now=True).awaitTermination()
+    return pit_stream.read_stops(spark, base)

@@ -98,3 +98,11 @@ counted AS (
 SELECT RaceId, date_trunc('minute', lap_end) AS Minute, count(*) AS Laps, count(DISTINCT Driver) AS Drivers,
   avg(LapTime) AS AvgLapTime, min(LapTime) AS BestLapTime
 FROM counted WHERE rn = 1 GROUP BY ALL"""
+
+
+LIVE_PIT_STOPS_SQL = f"""WITH {_OBJECTS},
+decoded AS ({_DECODE_SELECT} FROM objects),
+sent AS (SELECT d.*, m."timestamp" AS at FROM decoded d JOIN lap_messages m ON m."partition" = d."partition" AND m."offset" = d."offset")
+SELECT DISTINCT i.RaceId, i.Driver, i.LapNumber AS InLap, i.PitInTime, o.PitOutTime, o.PitOutTime - i.PitInTime AS PitStopDuration
+FROM sent i JOIN sent o ON o.RaceId = i.RaceId AND o.Driver = i.Driver AND o.LapNumber = i.LapNumber + 1
+WHERE i.PitInTime IS NOT NULL AND o.PitOutTime IS NOT NULL AND abs(epoch_us(o.at) - epoch_us(i.at)) <= 3600000000"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,16 @@ def read_table(
     return reader.load(f"{root.rstrip('/')}/{name}{suffix}")
 
 
+def read_if_there(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
+    """A stored table; None if nothing was written yet."""
+    try:
+        return spark.read.options(**options).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_lap_documents(
     spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None
 ) -> DataFrame:

@@ -8,11 +8,13 @@ what it wrote before.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GROUP, VERSION = "race_group", "batch"
+from pitlane.sources.tables import read_if_there
+from pitlane.streaming.lap_log import BATCH_COLUMN
+
+GROUP, VERSION = "race_group", BATCH_COLUMN
 #: Neighbouring race ids in a group.
 GROUP_SIZE = 16
 
@@ -26,14 +28,8 @@ def write_version(rows: DataFrame, path: str, version: int) -> None:
 
 def read_groups(spark: SparkSession, path: str, groups: list[int], before: int) -> DataFrame | None:
     """The last version before ``before`` of some groups; None if they have none."""
-    folders = f"{path}/{GROUP}={{{','.join(map(str, groups))}}}"
-    try:
-        stored = spark.read.option("basePath", path).parquet(folders)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return _latest(stored.where(F.col(VERSION) < before))
+    stored = read_if_there(spark, f"{path}/{GROUP}={{{','.join(map(str, groups))}}}", basePath=path)
+    return None if stored is None else _latest(stored.where(F.col(VERSION) < before))
 
 
 def read_races(spark: SparkSession, path: str) -> DataFrame:

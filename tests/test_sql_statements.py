@@ -53,7 +53,7 @@ CASES += [(jobs, jobs_sql, n) for n in ["clean_laps", "clean_laps_v1", "clean_la
 CASES += [(jobs, explore_sql, "explore_laps")]
 CASES += [(seasons, seasons_sql, n) for n in ["pace_subtotals", "tyre_life_curve"]]
 CASES += [
-    (streams, topic_sql, n) for n in ["ingest_lap_stream", "stream_lap_dedupe", "stream_driver_pace", "live_pace_by_minute"]
+    (streams, topic_sql, n) for n in ["ingest_lap_stream", "stream_lap_dedupe", "stream_driver_pace", "live_pace_by_minute", "live_pit_stops"]
 ]
 
 FOLDERS = [f for f in ["sf0.001", "odd"] if os.path.isdir(tables_dir(f))]

@@ -3,8 +3,9 @@
 A passage is a run of ``window`` words. Comparing every window with every other would ship each word
 ``window`` times. Instead, consecutive windows that share their smallest word group (the minimiser)
 travel together as one packed string. Equal windows have equal minimisers, so they meet in the same
-bucket, where sorting finds the repeats. A short phrase that very many different passages share would
-fill a bucket as their minimiser; its windows travel one by one, each to the bucket of its own hash.
+bucket, where sorting finds the repeats. A minimiser that very many strings share, such as a greeting or a
+passage that is everywhere, would fill a bucket; its windows are counted one by one in Spark instead, which
+merges equal ones before they travel.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.words import Words, groups, in_groups, mix, unused, window_hashes, window_minima
+from pitlane.session import materialize
 
 #: Words in the groups of which a window's smallest is its minimiser.
 ANCHOR = 3
@@ -28,8 +30,11 @@ CHUNK_BYTES = 8 << 20
 #: Packed strings (some 200 bytes each) that may share a minimiser before their windows part.
 CROWD = 20_000
 
-#: A task reports minimisers with at least this many strings; the few others of a task don't fill a bucket.
-REPORTED = 4
+#: One in so many strings, chosen by its place, is looked at to find the crowded minimisers.
+LOOKED_AT = 16
+
+#: Bytes of text for each bucket, which bounds what a task holds however large the corpus is.
+BUCKET_BYTES = 4 << 20
 
 SENT = "bucket int, doc_ids array<long>, starts array<int>, lengths array<int>, packed binary"
 SPANS = "doc_id long, start int, stop int"
@@ -48,31 +53,72 @@ def _minimisers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def crowded_minimisers(docs: DataFrame, window: int, crowd: int) -> np.ndarray:
-    """Sorted minimisers that more than ``crowd`` packed strings share; strings equal within a chunk count once."""
+    """Sorted minimisers that more than about ``crowd`` packed strings share; strings equal within a chunk count once.
+
+    The estimate only decides how windows travel, not what is found.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [np.zeros(0, np.uint64)]
         for batch in batches:
             for rows in groups(batch["text"], CHUNK_BYTES):
-                words = Words(batch["text"][rows])
-                if len(words) >= window:
-                    smallest, whole, same = _minimisers(words, window)
-                    begin, end = np.flatnonzero(whole & ~same[:-1]), np.flatnonzero(whole & ~same[1:])
-                    value = window_hashes(words.hashes(), window)
-                    value = mix(value[begin]) + value[end]
-                    order = np.argsort(value)
-                    found.append(smallest[begin[order[np.diff(value[order], prepend=~value[order[:1]]) != 0]]])
-        ordered = np.sort(np.concatenate(found))
-        first = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
-        n = np.diff(first, append=len(ordered))
-        many = n >= REPORTED
-        yield pa.record_batch([pa.array(ordered[first[many]].view(np.int64)), pa.array(n[many])], names=["minimiser", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "minimiser long, n long").groupBy("minimiser").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") > crowd).select("minimiser").toArrow()["minimiser"].to_numpy()
+                words, ids = Words(batch["text"][rows]), batch["doc_id"][rows].to_numpy()
+                if len(words) < window:
+                    continue
+                smallest, whole, same = _minimisers(words, window)
+                begin, end = np.flatnonzero(whole & ~same[:-1]), np.flatnonzero(whole & ~same[1:])
+                value = window_hashes(words.hashes(), window)
+                value = mix(value[begin]) + value[end]
+                begin = begin[np.unique(value, return_index=True)[1]]
+                doc = words.doc[begin]
+                place = mix(ids[doc].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (begin - words.first[doc]).astype(np.uint64))
+                found = smallest[begin[place % np.uint64(LOOKED_AT) == 0]]
+                yield pa.record_batch([pa.array(found.view(np.int64))], names=["minimiser"])
+
+    counts = docs.mapInArrow(count, "minimiser long").groupBy("minimiser").count()
+    found = counts.where(F.col("count") > crowd / LOOKED_AT).select("minimiser").toArrow()["minimiser"].to_numpy()
     return np.sort(found.astype(np.int64).view(np.uint64))
 
 
+def _is_crowded(smallest: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    if not len(crowded):
+        return np.zeros(len(smallest), bool)
+    return crowded[np.minimum(np.searchsorted(crowded, smallest), len(crowded) - 1)] == smallest
+
+
+def _crowded_spans(docs: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
+    """Repeats among the windows of crowded minimisers, by the words themselves.
+
+    Of equal windows the earliest place is found by aggregation. The join that follows is by place, so equal
+    windows never meet in one task, however many there are.
+    """
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _chunks(batches):
+            words = Words(texts)
+            if len(words) < window:
+                continue
+            smallest, whole, _ = _minimisers(words, window)
+            begin = np.flatnonzero(whole & _is_crowded(smallest, crowded))
+            text, at = words.joined()
+            doc = words.doc[begin]
+            passages = [text[a : b - 1] for a, b in zip(at[begin].tolist(), at[begin + window].tolist())]
+            yield pa.record_batch([pa.array(passages, pa.binary()), pa.array(ids[doc]), pa.array(begin - words.first[doc])], names=["passage", "doc_id", "start"])
+
+    found = materialize(docs.mapInArrow(windows, "passage binary, doc_id long, start long"), "crowded_windows")
+    first = found.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("_at")).select("passage", "_at.*")
+    later = found.join(first, ["doc_id", "start", "passage"], "left_anti")
+    return later.select("doc_id", F.col("start").cast("int"), (F.col("start") + window).cast("int").alias("stop"))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Ids and texts of documents in the order of their ids, a bounded number of bytes at a time."""
+    for batch in batches:
+        for rows in groups(batch["text"], CHUNK_BYTES):
+            part = batch.slice(rows.start, rows.stop - rows.start)
+            part = part.take(pa.compute.sort_indices(part["doc_id"]))
+            yield part["doc_id"].to_numpy(), part["text"]
+
+
 def _pack(ids: np.ndarray, texts: pa.Array, window: int, buckets: int, crowded: np.ndarray) -> Iterator[tuple]:
     """Rows of ``SENT`` for one chunk of documents in the order of their ids.
 
@@ -84,10 +130,10 @@ def _pack(ids: np.ndarray, texts: pa.Array, window: int, buckets: int, crowded:
     if len(words) < window:
         return
     smallest, whole, same = _minimisers(words, window)
-    if len(crowded):
-        alone = crowded[np.minimum(np.searchsorted(crowded, smallest), len(crowded) - 1)] == smallest
-        smallest = np.where(alone, window_hashes(words.hashes(), window), smallest)
-        same[:-1] &= ~alone
+    # Windows with a crowded minimiser go another way; windows joined into one string share theirs.
+    alone = _is_crowded(smallest, crowded)
+    whole &= ~alone
+    same[:-1] &= ~alone
     begin, stop = np.flatnonzero(whole & ~same[:-1]), np.flatnonzero(whole & ~same[1:]) + window
     text, at = words.joined()
     doc_ids, starts = ids[words.doc[begin]], begin - words.first[words.doc[begin]]
@@ -152,40 +198,43 @@ def _repeats(table: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(np.concatenate(x) for x in zip(*spans))
 
 
-def packed_strings(docs: DataFrame, window: int, buckets: int, crowd: int = CROWD) -> DataFrame:
+def packed_strings(docs: DataFrame, window: int, buckets: int, crowded: np.ndarray) -> DataFrame:
     """The rows of ``SENT`` for all documents: every window's text, in the bucket where its equals are."""
-    named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    crowded = crowded_minimisers(named, window, crowd)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in groups(batch["text"], CHUNK_BYTES):
-                part = batch.slice(rows.start, rows.stop - rows.start)
-                part = part.take(pa.compute.sort_indices(part["doc_id"]))
-                if made := list(_pack(part["doc_id"].to_numpy(), part["text"], window, buckets, crowded)):
-                    kinds = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
-                    yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*made), kinds)], names=["bucket", "doc_ids", "starts", "lengths", "packed"])
+        for ids, texts in _chunks(batches):
+            if made := list(_pack(ids, texts, window, buckets, crowded)):
+                kinds = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary())
+                yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*made), kinds)], names=["bucket", "doc_ids", "starts", "lengths", "packed"])
 
-    return named.mapInArrow(send, SENT)
+    return docs.mapInArrow(send, SENT)
+
+
+def bucket_count(docs: DataFrame) -> int:
+    """Four buckets for each shuffle partition, and more if the text needs them."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
 
 def repeated_spans(docs: DataFrame, window: int = 20, buckets: int | None = None, crowd: int = CROWD) -> DataFrame:
     """Runs of words (``doc_id``, ``start``, ``stop``) covered by passages that also start earlier.
 
     Earlier means in a document with a smaller id, or nearer to the start of the same one. Spans may
-    touch or overlap. ``buckets`` defaults to four for each shuffle partition, so that a bucket stays
-    small however large the corpus is. Windows whose minimiser more than ``crowd`` strings share are
-    spread over the buckets; this changes no result.
+    touch or overlap. ``buckets`` defaults to a number that follows the size of the text. Windows whose
+    minimiser more than ``crowd`` strings share are compared one by one; this changes no result.
     """
     if window < ANCHOR:
         raise ValueError(f"window must be at least {ANCHOR} words")
-    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    buckets = buckets or bucket_count(named)
+    crowded = crowded_minimisers(named, window, crowd)
 
     def find(table: pa.Table) -> pa.Table:
         ids, start, stop = _repeats(table, window)
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32())})
 
-    return packed_strings(docs, window, buckets, crowd).groupBy("bucket").applyInArrow(find, SPANS)
+    spans = packed_strings(named, window, buckets, crowded).groupBy("bucket").applyInArrow(find, SPANS)
+    return spans.unionByName(_crowded_spans(named, window, crowded)) if len(crowded) else spans
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

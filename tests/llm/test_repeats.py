@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pitlane.llm.repeats import packed_strings, remove_repeats
+from pitlane.llm import repeats
+from pitlane.llm.repeats import bucket_count, crowded_minimisers, packed_strings, remove_repeats
 from pitlane.llm.words import Words, window_hashes
 
 
@@ -51,7 +52,31 @@ def test_passages_around_a_common_phrase_are_spread_and_still_found(spark):
     rows = [(i, f"{words()} {phrase} {words()}") for i in range(600)]
     rows += [(1000 + i, f"new {rows[i * 7][1]} end") for i in range(50)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    sizes = packed_strings(docs, 20, 64, crowd=100).where("packed is not null").groupBy("bucket").agg(F.sum(F.size("starts")).alias("n"))
-    assert sizes.agg(F.max("n")).first()[0] < 3 * sizes.agg(F.avg("n")).first()[0]
+    assert len(crowded_minimisers(docs, 20, 100)) == 1
+    assert _largest_share(docs, 100) < 3
     found = remove_repeats(docs, 20, 64, crowd=100).collect()
     assert {r.doc_id: (r.kept_text, r.n_words, r.n_removed) for r in found} == plain(rows, 20)
+
+
+def _largest_share(docs, crowd):
+    """The strings in the fullest of 64 buckets against the mean."""
+    sent = packed_strings(docs, 20, 64, crowded_minimisers(docs, 20, crowd)).where("packed is not null")
+    sizes = sent.groupBy("bucket").agg(F.sum(F.size("starts")).alias("n"))
+    return sizes.agg(F.max("n") / F.avg("n")).first()[0]
+
+
+def test_a_passage_in_every_document_fills_no_bucket(spark, monkeypatch):
+    """With chunks of one text each, as many equal strings travel as there are documents."""
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 1)
+    rng = random.Random(6)
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(i, " ".join([*(f"w{rng.randrange(10_000)}" for _ in range(30)), passage])) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert _largest_share(docs, 10**9) > 5 and _largest_share(docs, 200) < 3
+    found = remove_repeats(docs, 20, 64, crowd=200).collect()
+    assert {r.doc_id: (r.kept_text, r.n_words, r.n_removed) for r in found} == plain(rows, 20)
+
+
+def test_buckets_follow_the_size_of_the_text(spark):
+    text = spark.range(1000).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    assert bucket_count(text.limit(0)) == 32 and bucket_count(text) == 250

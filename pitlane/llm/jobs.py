@@ -21,7 +21,7 @@ from pitlane.llm.phrase_index import contamination
 from pitlane.llm.quality import fit_quality
 from pitlane.llm.repeats import remove_repeats
 from pitlane.llm.text_rules import likelihood_ratios, rule_verdicts
-from pitlane.llm.token_counts import token_counts
+from pitlane.llm.token_counts import learn_weights, token_counts
 from pitlane.llm.token_files import read_token_files, write_token_files
 from pitlane.llm.toxicity import fit_toxicity
 from pitlane.session import output_path
@@ -85,9 +85,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Number of pre-tokens and unigram tokens of each document."""
+    """Number of pre-tokens and unigram tokens of each document, with weights learned from all of them."""
     docs = read_table(spark, root, "documents")
-    return docs.select("doc_id", token_counts("text", rank_file()).alias("found")).select("doc_id", "found.*")
+    found = token_counts("text", rank_file(), learn_weights(docs, rank_file()))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -3,22 +3,31 @@
 Texts repeat words, and words repeat beginnings. So each distinct pre-token goes into a trie once, and
 each node of the trie keeps the best split of the prefix it stands for. A new word only costs the bytes
 behind the longest beginning that is already there.
+
+The vocabulary comes without weights. They are learned from the corpus: its distinct pre-tokens are counted,
+then split and the pieces counted anew in turns.
 """
 
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
 from collections.abc import Iterator
 from math import log
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.session import materialize
+
 #: How the vocabulary's tokenizer parts a text before it looks at single pieces.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same for Spark's own regular expressions, which count the pre-tokens of a corpus.
+_JAVA_PRE_TOKENS = "(?U)" + PRE_TOKENS
+
 #: Words of more bytes don't recur; they are split without leaving nodes behind.
 LONG = 64
 
@@ -30,7 +39,7 @@ NODES = 1_000_000
 
 
 def piece_scores(ranks: bytes) -> dict[bytes, float]:
-    """Log-weights of the pieces of a vocabulary in rank form.
+    """Log-weights to start from, for the pieces of a vocabulary in rank form.
 
     Pieces were added from the most frequent one down, so weights fall with the rank as word frequencies
     do. Single bytes come first in the file whatever their use; they weigh less than all other pieces.
@@ -45,7 +54,7 @@ class PrefixTrie:
     """Counts the pieces in the likeliest split of byte strings; of equally likely splits, the shorter.
 
     A node is stored under the prefix it stands for, with the weight and the number of pieces of the
-    prefix's best split.
+    prefix's best split, and where the last of these begins.
     """
 
     def __init__(self, scores: dict[bytes, float]):
@@ -55,29 +64,42 @@ class PrefixTrie:
         self.clear()
 
     def clear(self) -> None:
-        self.nodes: dict[bytes, tuple[float, int]] = {b"": (0.0, 0)}
+        self.nodes: dict[bytes, tuple[float, int, int]] = {b"": (0.0, 0, 0)}
 
-    def count(self, word: bytes) -> int:
-        """Pieces in the best split of the word. A byte outside the vocabulary is a piece of its own."""
+    def _path(self, word: bytes) -> list[tuple[float, int, int]]:
+        """The nodes of all beginnings of the word, itself included."""
         nodes, ends = self.nodes, self.ends
         known = len(word) if len(word) <= LONG else 0
         while word[:known] not in nodes:
             known -= 1
         path = [nodes[word[:i]] for i in range(known + 1)]
         for i in range(known + 1, len(word) + 1):
-            weight, pieces = path[i - 1][0] + UNKNOWN, path[i - 1][1] + 1
+            weight, pieces, last = path[i - 1][0] + UNKNOWN, path[i - 1][1] + 1, i - 1
             for begin in range(i - 1, -1, -1):
                 end = word[begin:i]
                 if end not in ends:
                     break
                 if (score := ends[end]) is not None:
-                    before, count = path[begin]
+                    before, count, _ = path[begin]
                     if before + score > weight or before + score == weight and count < pieces:
-                        weight, pieces = before + score, count + 1
-            path.append((weight, pieces))
+                        weight, pieces, last = before + score, count + 1, begin
+            path.append((weight, pieces, last))
             if len(word) <= LONG:
                 nodes[word[:i]] = path[i]
-        return path[-1][1]
+        return path
+
+    def count(self, word: bytes) -> int:
+        """Pieces in the best split of the word. A byte outside the vocabulary is a piece of its own."""
+        return self._path(word)[-1][1]
+
+    def split(self, word: bytes) -> list[bytes]:
+        """The pieces of the word's best split, from the last to the first."""
+        path, pieces, end = self._path(word), [], len(word)
+        while end:
+            begin = path[end][2]
+            pieces.append(word[begin:end])
+            end = begin
+        return pieces
 
 
 class _Terminals(dict):
@@ -95,17 +117,54 @@ class _Terminals(dict):
         return found
 
 
-def token_counts(text: Column | str, ranks: str) -> Column:
+def learn_weights(docs: DataFrame, ranks: str, rounds: int = 3) -> dict[bytes, float]:
+    """Log-weights of all pieces of a vocabulary, from how often the corpus needs them.
+
+    Every pre-token of every document counts. Spark adds up the distinct ones; each round splits those by the
+    weights so far and counts their pieces. Only a number for each piece of the vocabulary is gathered. A
+    piece that is never needed keeps a weight below all others. Without text the first weights stay.
+    """
+    with open(ranks, "rb") as file:
+        scores = piece_scores(file.read())
+    words = F.explode(F.regexp_extract_all("text", F.lit(_JAVA_PRE_TOKENS), F.lit(0)))
+    counted = materialize(docs.select(words.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "pre_tokens")
+
+    def pieces(weights: dict[bytes, float]) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trie, total = PrefixTrie(weights), defaultdict(int)
+            for batch in batches:
+                if len(trie.nodes) > NODES:
+                    trie.clear()
+                for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
+                    for piece in trie.split(word.encode("utf-8", "surrogatepass")):
+                        total[piece] += n
+            yield pa.record_batch([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())], names=["piece", "n"])
+
+        return counted.mapInArrow(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+
+    for _ in range(rounds):
+        found = pieces(scores).toArrow()
+        times = dict(zip(found["piece"].to_pylist(), found["n"].to_pylist()))
+        if not times:
+            break
+        total = log(sum(times.values()) + len(scores))
+        scores = {x: log(times.get(x, 0) + 0.5) - total for x in scores}
+    return scores
+
+
+def token_counts(text: Column | str, ranks: str, weights: dict[bytes, float] | None = None) -> Column:
     """A struct of ``n_pretokens`` and ``n_tokens`` of a text; both are 0 for a null or empty one.
 
     ``ranks`` is the path of a byte-level vocabulary in rank form; the driver reads it and sends it along.
+    ``weights`` are those that ``learn_weights`` found; without them, weights follow the rank.
     """
-    with open(ranks, "rb") as file:
-        vocabulary = file.read()
+    if weights is None:
+        with open(ranks, "rb") as file:
+            weights = piece_scores(file.read())
 
     def count(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split = regex.compile(PRE_TOKENS).findall
-        known = _Terminals(PrefixTrie(piece_scores(vocabulary)))
+        known = _Terminals(PrefixTrie(weights))
         for texts in parts:
             words, tokens = [], []
             for text in texts:

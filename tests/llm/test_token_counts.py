@@ -1,8 +1,12 @@
+import os
 import random
 from functools import cache
 
+from tokenizers import Tokenizer
+
 from pitlane.llm.jobs import rank_file
-from pitlane.llm.token_counts import LONG, UNKNOWN, PrefixTrie, piece_scores, token_counts
+from pitlane.llm.token_counts import LONG, UNKNOWN, PrefixTrie, learn_weights, piece_scores, token_counts
+from tests.conftest import tables_dir
 
 
 def test_trie_finds_the_best_split_of_every_word():
@@ -34,3 +38,21 @@ def test_counts_of_texts(spark):
     assert [tuple(found[i]) for i in range(3)] == [(0, 0), (0, 0), (2, 2)]
     assert found[3].n_pretokens == 1 and 0 < found[3].n_tokens <= 50_000
     assert piece_scores(b"IQ== 0\nISE= 300\n")[b"!"] < piece_scores(b"IQ== 0\nISE= 300\n")[b"!!"]
+
+
+def test_learned_weights_split_like_the_vocabularys_tokenizer(spark):
+    """The tokenizer merges bytes in another way, so numbers differ here and there, but hardly in total."""
+    docs = spark.read.parquet(f"{tables_dir('sf0.001')}/documents.parquet").select("doc_id", "text")
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = docs.select("text", token_counts("text", rank_file(), learn_weights(docs, rank_file()))["n_tokens"].alias("n")).collect()
+    merged = [len(x.ids) for x in known.encode_batch([r.text or "" for r in rows], add_special_tokens=False)]
+    assert abs(sum(r.n for r in rows) / sum(merged) - 1) < 0.01
+    assert all(abs(r.n - n) <= 0.15 * n + 3 for r, n in zip(rows, merged))
+
+
+def test_weights_follow_the_pieces_that_are_needed(spark):
+    docs = spark.createDataFrame([("the cat the cat",), (None,), ("",)], "text string")
+    weights = learn_weights(docs, rank_file())
+    assert weights[b" cat"] > weights[b" dog"] and weights[b"the"] < weights[b" cat"]
+    with open(rank_file(), "rb") as file:
+        assert learn_weights(docs.limit(0), rank_file()) == piece_scores(file.read())

@@ -1,8 +1,8 @@
 """Token counts under a unigram model of a byte-level vocabulary, without tokenising every word anew.
 
-Texts repeat words, and words repeat beginnings. So each distinct pre-token goes into a trie once, and
-each node of the trie keeps the best split of the prefix it stands for. A new word only costs the bytes
-behind the longest beginning that is already there.
+Texts repeat words, and words repeat beginnings. So the distinct pre-tokens form a trie, each node of which
+has the best split of the prefix it stands for. Walked depth first, which is the order of the alphabet, a
+word only costs the bytes behind the beginning that it shares with the one before.
 
 The vocabulary comes without weights. They are learned from the corpus: its distinct pre-tokens are counted,
 then split and the pieces counted anew in turns.
@@ -11,8 +11,9 @@ then split and the pieces counted anew in turns.
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import log
 
 import pyarrow as pa
@@ -20,22 +21,39 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.llm.words import groups
 from pitlane.session import materialize
 
 #: How the vocabulary's tokenizer parts a text before it looks at single pieces.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same with Latin-1's letters, numbers and white space spelled out. Most texts hold no other characters,
+#: and Python's own regular expressions split them in half the time.
+_LETTER, _NUMBER, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\\t-\\r \\x85\\xA0"
+_LATIN = f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+
 #: The same for Spark's own regular expressions, which count the pre-tokens of a corpus.
 _JAVA_PRE_TOKENS = "(?U)" + PRE_TOKENS
 
-#: Words of more bytes don't recur; they are split without leaving nodes behind.
-LONG = 64
-
 #: Log-weight of a byte that the vocabulary lacks.
 UNKNOWN = -50.0
 
-#: A task's trie starts afresh beyond this many nodes (some 200 MB); counts stay the same.
-NODES = 1_000_000
+#: A task forgets the counts of whole words beyond this many (some 200 MB); results stay the same.
+WORDS = 2_000_000
+
+
+def pre_tokens() -> Callable[[str], list[str]]:
+    """A function that parts a text as the vocabulary's tokenizer does."""
+    any_text, latin = regex.compile(PRE_TOKENS).findall, re.compile(_LATIN).findall
+
+    def split(text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return any_text(text)
+        return latin(text)
+
+    return split
 
 
 def piece_scores(ranks: bytes) -> dict[bytes, float]:
@@ -51,70 +69,44 @@ def piece_scores(ranks: bytes) -> dict[bytes, float]:
 
 
 class PrefixTrie:
-    """Counts the pieces in the likeliest split of byte strings; of equally likely splits, the shorter.
+    """Finds the likeliest split of byte strings into pieces; of equally likely splits, one with the fewest.
 
-    A node is stored under the prefix it stands for, with the weight and the number of pieces of the
-    prefix's best split, and where the last of these begins.
+    A node has the weight and the number of pieces of its prefix's best split, and where the last of these
+    begins. A byte outside the vocabulary is a piece of its own.
     """
 
     def __init__(self, scores: dict[bytes, float]):
         # With the ends of all pieces, which have no weight, a search from the right knows when to stop.
         self.ends: dict[bytes, float | None] = {x[i:]: None for x in scores for i in range(1, len(x))}
         self.ends.update(scores)
-        self.clear()
-
-    def clear(self) -> None:
-        self.nodes: dict[bytes, tuple[float, int, int]] = {b"": (0.0, 0, 0)}
-
-    def _path(self, word: bytes) -> list[tuple[float, int, int]]:
-        """The nodes of all beginnings of the word, itself included."""
-        nodes, ends = self.nodes, self.ends
-        known = len(word) if len(word) <= LONG else 0
-        while word[:known] not in nodes:
-            known -= 1
-        path = [nodes[word[:i]] for i in range(known + 1)]
-        for i in range(known + 1, len(word) + 1):
-            weight, pieces, last = path[i - 1][0] + UNKNOWN, path[i - 1][1] + 1, i - 1
-            for begin in range(i - 1, -1, -1):
-                end = word[begin:i]
-                if end not in ends:
+
+    def walk(self, words: Iterable[bytes]) -> Iterator[list[tuple[float, int, int]]]:
+        """The nodes on the way to each word, root first. Words in order share most of them; they hold until the next word."""
+        find, path, previous = self.ends.get, [(0.0, 0, 0)], b""
+        for word in words:
+            shared = 0
+            for x, y in zip(word, previous):
+                if x != y:
                     break
-                if (score := ends[end]) is not None:
+                shared += 1
+            del path[shared + 1 :]
+            for i in range(len(path), len(word) + 1):
+                weight, pieces, last = path[i - 1]
+                weight, pieces, last = weight + UNKNOWN, pieces + 1, i - 1
+                for begin in range(i - 1, -1, -1):
+                    score = find(word[begin:i], 1)
+                    if score is None:
+                        continue
+                    if score == 1:
+                        # No piece ends like this; a log-weight is never 1.
+                        break
                     before, count, _ = path[begin]
-                    if before + score > weight or before + score == weight and count < pieces:
-                        weight, pieces, last = before + score, count + 1, begin
-            path.append((weight, pieces, last))
-            if len(word) <= LONG:
-                nodes[word[:i]] = path[i]
-        return path
-
-    def count(self, word: bytes) -> int:
-        """Pieces in the best split of the word. A byte outside the vocabulary is a piece of its own."""
-        return self._path(word)[-1][1]
-
-    def split(self, word: bytes) -> list[bytes]:
-        """The pieces of the word's best split, from the last to the first."""
-        path, pieces, end = self._path(word), [], len(word)
-        while end:
-            begin = path[end][2]
-            pieces.append(word[begin:end])
-            end = begin
-        return pieces
-
-
-class _Terminals(dict):
-    """Piece counts of whole pre-tokens; unknown ones are looked up in the trie."""
-
-    def __init__(self, trie: PrefixTrie):
-        super().__init__()
-        self.trie = trie
-
-    def __missing__(self, word: str) -> int:
-        if len(self.trie.nodes) > NODES:
-            self.trie.clear()
-            self.clear()
-        found = self[word] = self.trie.count(word.encode("utf-8", "surrogatepass"))
-        return found
+                    before += score
+                    if before > weight or before == weight and count < pieces:
+                        weight, pieces, last = before, count + 1, begin
+                path.append((weight, pieces, last))
+            previous = word
+            yield path
 
 
 def learn_weights(docs: DataFrame, ranks: str, rounds: int = 3) -> dict[bytes, float]:
@@ -127,17 +119,20 @@ def learn_weights(docs: DataFrame, ranks: str, rounds: int = 3) -> dict[bytes, f
     with open(ranks, "rb") as file:
         scores = piece_scores(file.read())
     words = F.explode(F.regexp_extract_all("text", F.lit(_JAVA_PRE_TOKENS), F.lit(0)))
-    counted = materialize(docs.select(words.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "pre_tokens")
+    counted = docs.select(words.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counted = materialize(counted.sortWithinPartitions("word"), "pre_tokens")
 
     def pieces(weights: dict[bytes, float]) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trie, total = PrefixTrie(weights), defaultdict(int)
             for batch in batches:
-                if len(trie.nodes) > NODES:
-                    trie.clear()
-                for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-                    for piece in trie.split(word.encode("utf-8", "surrogatepass")):
-                        total[piece] += n
+                words = batch["word"].cast(pa.binary()).to_pylist()
+                for word, n, path in zip(words, batch["n"].to_pylist(), trie.walk(words)):
+                    end = len(word)
+                    while end:
+                        begin = path[end][2]
+                        total[word[begin:end]] += n
+                        end = begin
             yield pa.record_batch([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())], names=["piece", "n"])
 
         return counted.mapInArrow(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
@@ -163,14 +158,19 @@ def token_counts(text: Column | str, ranks: str, weights: dict[bytes, float] | N
             weights = piece_scores(file.read())
 
     def count(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(PRE_TOKENS).findall
-        known = _Terminals(PrefixTrie(weights))
+        split, trie = pre_tokens(), PrefixTrie(weights)
+        known: dict[str, int] = {}
         for texts in parts:
             words, tokens = [], []
-            for text in texts:
-                found = split(text.as_py() or "")
-                words.append(len(found))
-                tokens.append(sum(map(known.__getitem__, found)))
+            for part in groups(texts):
+                found = [split(text.as_py() or "") for text in texts[part]]
+                if len(known) > WORDS:
+                    known.clear()
+                new = sorted(set().union(*found) - known.keys())
+                paths = trie.walk(word.encode("utf-8", "surrogatepass") for word in new)
+                known.update((word, path[-1][1]) for word, path in zip(new, paths))
+                words += map(len, found)
+                tokens += (sum(map(known.__getitem__, x)) for x in found)
             yield pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(tokens, pa.int64())], ["n_pretokens", "n_tokens"])
 
     return F.arrow_udf(count, "n_pretokens long, n_tokens long")(text)

@@ -2,10 +2,11 @@ import os
 import random
 from functools import cache
 
+import regex
 from tokenizers import Tokenizer
 
 from pitlane.llm.jobs import rank_file
-from pitlane.llm.token_counts import LONG, UNKNOWN, PrefixTrie, learn_weights, piece_scores, token_counts
+from pitlane.llm.token_counts import PRE_TOKENS, UNKNOWN, PrefixTrie, learn_weights, piece_scores, pre_tokens, token_counts
 from tests.conftest import tables_dir
 
 
@@ -26,9 +27,18 @@ def test_trie_finds_the_best_split_of_every_word():
 
         return best(len(word))[1]
 
-    for size in [*range(12)] * 30 + [LONG + 9]:
-        word = bytes(rng.choices(b"abcd", k=size))
-        assert trie.count(word) == plain(word)
+    words = sorted(bytes(rng.choices(b"abcd", k=size)) for size in [*range(12)] * 30 + [73])
+    for order in (words, words[::-1]):
+        for word, path in zip(order, trie.walk(order)):
+            assert path[-1][1] == plain(word)
+
+
+def test_texts_are_parted_alike_whatever_characters_they_hold():
+    rng, split, pattern = random.Random(7), pre_tokens(), regex.compile(PRE_TOKENS)
+    for last in (0xFF, 0x2FF):
+        for _ in range(20_000):
+            text = "".join(chr(rng.randint(0, last)) if rng.random() < 0.5 else rng.choice("a 'sd\n1") for _ in range(rng.randint(0, 12)))
+            assert split(text) == pattern.findall(text)
 
 
 def test_counts_of_texts(spark):

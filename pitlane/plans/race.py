@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.operators import filters, form, pit_plan, pits, race, weather
+from pitlane.operators import filters, finish_odds, form, pit_plan, pits, race, weather
 from pitlane.plans import inputs
 from pitlane.session import output_path
 from pitlane.sources import tables
@@ -113,6 +113,13 @@ def anchored_race_times(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def finish_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Chances of a win and a podium for every driver of the projected race table."""
+    kept, races = kept_laps(spark, root), tables.read_races(spark, root)
+    comps = race.race_time_components(race.race_pace(kept), races, _impact(spark, root))
+    return finish_odds.finish_probabilities(kept, comps, races)
+
+
 def race_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return race.leaderboard(race_table(spark, root), tables.read_teams(spark, root))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitlane.operators.race import DEFAULT_LAPS
 
 # Race times drawn per driver.
-SAMPLES = 10_000
+SAMPLES = 5_000
 FIXED_TERMS = ("DegradationImpact", "TeamImpact", "DriverImpact", "WeatherImpact")
 ODDS_SCHEMA = "RaceId long, Driver string, WinProbability double, PodiumProbability double, ExpectedPosition double"
 

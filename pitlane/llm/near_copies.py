@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlane.llm.components import components
+from pitlane.llm.row_keys import row_key, without_keys
 from pitlane.llm.words import Words, in_groups
 from pitlane.session import materialize
 
@@ -176,7 +177,8 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """One document of each group of near copies: that with the smallest id. Columns stay as they are.
 
-    Documents without an id can't be told apart and stay.
+    A document without an id only stays if no other of its group has one. Repeated rows (same id, or no id and
+    the same text) stay or go together.
     """
-    groups = near_copy_groups(docs, shingle, max_distance)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    groups = near_copy_groups(docs.select(row_key(docs).alias("doc_id"), "text"), shingle, max_distance)
+    return without_keys(docs, groups.where("component_id != doc_id"))

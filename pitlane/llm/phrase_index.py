@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlane.llm.row_keys import row_key, without_keys
 from pitlane.session import materialize
 from pitlane.sources.tables import bounded_broadcast
 
@@ -126,5 +127,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents in which no window of a benchmark item occurs, with their columns as they are."""
-    return docs.join(phrase_matches(docs, benchmark, window).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents in which no window of a benchmark item occurs, with or without an id. Columns stay as they are."""
+    return without_keys(docs, phrase_matches(docs.select(row_key(docs).alias("doc_id"), "text"), benchmark, window))

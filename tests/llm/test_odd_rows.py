@@ -60,7 +60,16 @@ def test_filters_keep_columns_and_rows_without_an_id(docs, labels, benchmark):
         assert kept.columns == docs.columns
     if docs.count():
         assert drop_near_copies(docs).where("doc_id is null").count() == 1
-        assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {None, 2, 3, 4, 5}
+        assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {2, 3, 4, 5}
+
+
+@pytest.mark.parametrize("kind", ["long", "int", "string"])
+def test_rows_without_an_id_are_searched_too(spark, kind):
+    rows = [(7, "one two three four"), (None, "One two  three four"), (None, "five six seven"), (None, "five six seven"), (9, "Five six seven"), (None, "eight")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("doc_id", F.col("doc_id").cast(kind))
+    assert sorted(r.text for r in drop_near_copies(docs).collect()) == ["Five six seven", "eight", "one two three four"]
+    items = spark.createDataFrame([("a", "five six")], "item_id string, text string")
+    assert sorted(r.text for r in drop_contaminated(docs, items).collect()) == ["One two  three four", "eight", "one two three four"]
 
 
 def test_pipeline_runs_through(spark, docs, labels, benchmark, tmp_path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,8 @@ from pitlane.streaming.lap_log import BATCH_COLUMN
 from pitlane.streaming.lap_stream import start_query
 
 _HOUR = 3_600_000_000
+# Pit laps are stored in a folder for this many hours, a week: one for each hour would make a backlog of years very slow.
+_FOLDER_HOURS = 168
 STOP = ["RaceId", "Driver", "InLap", "PitInTime", "PitOutTime"]
 
 
@@ -26,6 +28,10 @@ def pit_laps(messages: DataFrame) -> DataFrame:
     )
 
 
+def _week() -> Column:
+    return F.floor(F.col("hour") / _FOLDER_HOURS).cast("long").alias("week")
+
+
 def _condense(laps: DataFrame) -> DataFrame:
     """Copies of a lap sent in the same hour as one row: only the ends of their times can matter."""
     keys = ["RaceId", "Driver", "LapNumber", "PitInTime", "PitOutTime", "hour"]
@@ -48,22 +54,27 @@ def pair_stops(laps: DataFrame) -> DataFrame:
 def live_pit_stops(messages: DataFrame, sink_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Write every pit stop as soon as both of its laps have arrived, in either order.
 
-    In-laps and out-laps, a few per cent of all, are kept by the hour in which they were sent. A micro-batch
-    reads only the hours next to its own, so its work doesn't grow with the length of the stream; and since
-    nothing expires by what else has arrived, late or reordered batches give the same stops.
+    In-laps and out-laps, a few per cent of all, are kept by the week in which they were sent. A micro-batch
+    reads only its own weeks, and pairs only laps from the hours next to its own. So its work doesn't grow with the
+    length of the stream; and since nothing expires by what else has arrived, late or reordered batches give the
+    same stops.
     """
     laps_path = f"{sink_path}/pit_laps"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = _condense(pit_laps(batch)).persist()
-        hours = {h for r in new.select("hour").distinct().collect() for h in (r[0] - 1, r[0], r[0] + 1)}
-        if hours:
-            stored = read_if_there(spark, f"{laps_path}/hour={{{','.join(map(str, sorted(hours)))}}}", basePath=laps_path)
-            laps = new if stored is None else new.unionByName(stored.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN))
+        near = new.select(F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour")).distinct()
+        weeks = sorted(r[0] for r in near.select(_week()).distinct().collect())
+        if weeks:
+            stored = read_if_there(spark, f"{laps_path}/week={{{','.join(map(str, weeks))}}}", basePath=laps_path)
+            laps = new
+            if stored is not None:
+                before = stored.where(F.col(BATCH_COLUMN) < batch_id).drop("week", BATCH_COLUMN)
+                laps = new.unionByName(before.join(near, "hour", "left_semi"))
             pair_stops(laps).write.mode("overwrite").parquet(f"{sink_path}/stops/{BATCH_COLUMN}={batch_id}")
-            placed = new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", BATCH_COLUMN).parquet(laps_path)
+            placed = new.select("*", _week(), F.lit(batch_id).cast("long").alias(BATCH_COLUMN)).repartition("week")
+            placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week", BATCH_COLUMN).parquet(laps_path)
         new.unpersist()
 
     return start_query(messages, messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)

@@ -71,6 +71,19 @@ def test_pit_stops_do_not_depend_on_batches_or_restarts(spark):
     assert_same_rows(found.drop("PitStopDuration"), whole.toPandas())
 
 
+def test_a_backlog_of_many_hours_is_stored_in_few_folders(spark, tmp_path):
+    """In-laps made up for the test, sent five hours apart over a fortnight."""
+    source, work = str(tmp_path / "topic"), str(tmp_path / "stops")
+    lap = F.format_string('{"RaceId": %d, "Driver": "AAA", "LapNumber": 5.0, "PitInTime": 10.0}', F.col("id"))
+    sent = F.timestamp_seconds(F.lit(1_600_000_000) + F.col("id") * 5 * 3600).alias("timestamp")
+    columns = [F.encode(lap, "UTF-8").alias("value"), F.lit(0).alias("partition"), F.col("id").alias("offset"), sent]
+    spark.range(67).select(*columns).write.parquet(source)
+    stream = lap_stream.lap_message_stream(spark, source)
+    pit_stream.live_pit_stops(stream, work, f"{work}/_checkpoint", available_now=True).awaitTermination()
+    assert spark.read.parquet(f"{work}/pit_laps").count() == 67
+    assert len(_files(f"{work}/pit_laps")) <= 3
+
+
 def test_laps_sent_over_an_hour_apart_are_no_stop(spark):
     """Laps made up for the test, sent at minutes of one day."""
     minute = 60_000_000

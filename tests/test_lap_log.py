@@ -71,6 +71,14 @@ def test_pit_stops_do_not_depend_on_batches_or_restarts(spark):
     assert_same_rows(found.drop("PitStopDuration"), whole.toPandas())
 
 
+def test_messages_that_come_in_one_file_are_decoded_by_all_cores(spark, tmp_path):
+    source, store = str(tmp_path / "topic"), str(tmp_path / "store")
+    read_lap_messages(spark, tables_dir("odd")).coalesce(1).write.parquet(source)
+    stream = lap_stream.lap_message_stream(spark, source)
+    lap_stream.ingest_lap_stream(stream, store, str(tmp_path / "rejects"), str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+    assert len(_files(store)) == spark.sparkContext.defaultParallelism > 1
+
+
 def test_a_backlog_of_many_hours_is_stored_in_few_folders(spark, tmp_path):
     """In-laps made up for the test, sent five hours apart over a fortnight."""
     source, work = str(tmp_path / "topic"), str(tmp_path / "stops")

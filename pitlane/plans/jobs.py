@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators import cleaning, explore, filters, pits, race, ratings, stints, weather
+from pitlane.operators.race_values import STINT_PART, number_stint_parts
 from pitlane.plans import inputs, models
 from pitlane.plans import race as race_plans
 from pitlane.schema import DOUBLE_FIELDS, MEDIAN_FIELDS, PIT_FIELDS
@@ -41,7 +42,7 @@ def clean_laps_v1(spark: SparkSession, root: str) -> DataFrame:
     return _write(out, "tables/clean_laps_v1")
 
 
-def compat_cleaned(spark: SparkSession, root: str) -> DataFrame:
+def _compat_laps(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning under the legacy definitions: stored copies kept, pit times median-filled too, and
     degradation rates starting at 0 (which leaves every rate at 0, as it reported)."""
     # Copies keep their document's id until the end: it spreads those of a replayed race over tasks.
@@ -51,20 +52,20 @@ def compat_cleaned(spark: SparkSession, root: str) -> DataFrame:
     )
     drivers = tables.read_drivers(spark, root)
     teams = tables.read_teams(spark, root)
-    rated = stints.lap_degradation_rate(imputed, initial=0.0)
+    rated = stints.lap_degradation_rate(number_stint_parts(imputed), initial=0.0)
     enriched = ratings.attach_ratings(ratings.assign_team(rated, drivers), drivers, teams)
-    return materialize(cleaning.stint_features(cleaning.sector_features(enriched)).drop("doc_id"), "compat_cleaned")
+    return cleaning.stint_features(cleaning.sector_features(enriched)).drop("doc_id", STINT_PART)
 
 
 def clean_laps_compat(spark: SparkSession, root: str) -> DataFrame:
-    return _write(compat_cleaned(spark, root), "tables/clean_laps_compat")
+    return _write(_compat_laps(spark, root), "tables/clean_laps_compat")
 
 
 def race_prediction_compat(spark: SparkSession, root: str) -> DataFrame:
     """The projection under the legacy definitions: copies kept, pit times imputed, forced race-day weather, and
     known results anchored on the winner.  Kept for comparison only: scoring it against the same
     results is circular."""
-    kept = filters.trim_slow_laps(compat_cleaned(spark, root))
+    kept = filters.trim_slow_laps(materialize(_compat_laps(spark, root), "compat_cleaned"))
     w = weather.override_weather(race_plans.race_weather(spark, root))
     impact = weather.weather_impact(w, tables.read_circuits(spark, root))
     comps = race.race_time_components(

@@ -6,8 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pitlane.plans import jobs, laps, race
-from pitlane.session import shared_dir
+from pitlane.plans import inputs, jobs, laps, race
+from pitlane.session import materialize, shared_dir
 from tests.conftest import tables_dir
 
 
@@ -95,3 +95,21 @@ def test_whole_analysis_runs_on_topic_laps(spark, folder):
 
     found = jobs.topic_race_analysis(spark, folder)
     assert_same_rows(found, duck_for(folder).execute(jobs_sql.TOPIC_RACE_ANALYSIS_SQL).df())
+
+
+def _written_between(monkeypatch, job, *arguments):
+    """Names of the intermediate tables that a job writes."""
+    names = []
+
+    def record(df, name):
+        names.append(name)
+        return materialize(df, name)
+
+    monkeypatch.setattr(jobs, "materialize", record)
+    monkeypatch.setattr(inputs, "materialize", record)
+    job(*arguments)
+    return names
+
+
+def test_legacy_cleaning_writes_its_result_once(spark, monkeypatch):
+    assert _written_between(monkeypatch, jobs.clean_laps_compat, spark, tables_dir("sf0.001")) == ["compat_imputed"]

@@ -29,9 +29,13 @@ def clean_laps(spark: SparkSession, root: str, laps: DataFrame | None = None) ->
     degradation rate, roster team and ratings; writes the cleaned lap table.
 
     ``laps`` are distinct laps from another source than the folder's lap store."""
-    cleaned = inputs.cleaned_laps(spark, root, columns=None, laps=laps)
-    out = cleaning.stint_features(cleaning.sector_features(cleaning.avg_speed(cleaned)))
-    return _write(out, "tables/clean_laps")
+    imputed = inputs.imputed_laps(spark, root, laps=laps)
+    # The degradation rate is joined by stint too: right behind the statistics, it needs no other shuffle of the laps.
+    timed = cleaning.stint_features(imputed)
+    cleaned = inputs.enrich(timed, tables.read_drivers(spark, root), tables.read_teams(spark, root))
+    out = cleaning.sector_features(cleaning.avg_speed(cleaned))
+    statistics = [c for c in timed.columns if c not in imputed.columns]
+    return _write(out.select(*[c for c in out.columns if c not in statistics], *statistics), "tables/clean_laps")
 
 
 def clean_laps_v1(spark: SparkSession, root: str) -> DataFrame:

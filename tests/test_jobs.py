@@ -113,3 +113,7 @@ def _written_between(monkeypatch, job, *arguments):
 
 def test_legacy_cleaning_writes_its_result_once(spark, monkeypatch):
     assert _written_between(monkeypatch, jobs.clean_laps_compat, spark, tables_dir("sf0.001")) == ["compat_imputed"]
+
+
+def test_cleaning_writes_no_table_between_laps_and_result(spark, monkeypatch):
+    assert _written_between(monkeypatch, jobs.clean_laps, spark, tables_dir("sf0.001")) == ["distinct_laps"]
